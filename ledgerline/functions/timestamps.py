@@ -11,15 +11,12 @@ ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d
 
 
 def parse_ntz(text: Column) -> Column:
-    """ISO text to ``timestamp_ntz``; unreadable text (or an impossible date) is null."""
-    matches = F.regexp_like(text, F.lit(ISO_PATTERN))
-    wall = F.concat(
-        F.regexp_extract(text, ISO_PATTERN, 1),
-        F.lit(" "),
-        F.regexp_extract(text, ISO_PATTERN, 2),
-        F.regexp_extract(text, ISO_PATTERN, 3),
-    )
-    return F.when(matches, wall.try_cast("timestamp_ntz"))
+    """ISO text to ``timestamp_ntz``; unreadable text (or an impossible date) is null.
+
+    One regex validates, one rewrites to 'YYYY-MM-DD HH:MM:SS[.ffffff]' without the zone.
+    """
+    wall = F.regexp_replace(text, ISO_PATTERN, "$1 $2$3")
+    return F.when(F.regexp_like(text, F.lit(ISO_PATTERN)), wall.try_cast("timestamp_ntz"))
 
 
 def whole_seconds_text(ts: Column) -> Column:

@@ -8,6 +8,7 @@ store tables write them to a new folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,15 +61,24 @@ class Inputs:
         p = self.table("courier_pages")
         return p if self.pages_before is None else p.filter(F.col("fetched_at") < F.lit(self.pages_before))
 
-    def objects(self) -> DataFrame:
+    @cached_property
+    def _objects(self) -> DataFrame:
         return C.land_objects(self.pages())
 
+    def objects(self) -> DataFrame:
+        return self._objects
+
     def first_seen(self) -> DataFrame:
         return C.courier_first_seen(self.objects())
 
-    def dim(self) -> DataFrame:
+    @cached_property
+    def _dim(self) -> DataFrame:
         return C.dim_couriers(self.objects())
 
+    def dim(self) -> DataFrame:
+        """Courier dimension (built once per job; its ids are materialized)."""
+        return self._dim
+
     def typed(self, keep_raw: bool = False, dedup: bool = True) -> DataFrame:
         return R.typed_records(self.feed(), keep_raw=keep_raw, dedup=dedup)
 
@@ -78,9 +88,14 @@ class Inputs:
     def current(self) -> DataFrame:
         return D.current_deliveries(self.typed(dedup=False), self.first_seen())
 
-    def fact(self) -> DataFrame:
+    @cached_property
+    def _fact(self) -> DataFrame:
         return D.build_fact(self.current(), self.dim())
 
+    def fact(self) -> DataFrame:
+        """Delivery fact (built once per job; its ids are materialized)."""
+        return self._fact
+
     def ledger_groups(self) -> DataFrame:
         return L.group_totals(L.attach_names(self.fact(), self.dim()))
 

@@ -58,7 +58,20 @@ def type_payload(df: DataFrame, data_col: str = "data", keep_raw: bool = False)
             F.when(ok, raw_sum).alias("raw_sum"),
             F.when(ok, raw_tip).alias("raw_tip_sum"),
         ]
-    return out.select(*cols, *[F.when(ok, e).alias(name) for name, e in typed.items()], F.col("corrupt"), *extra)
+    typed_df = out.select(*cols, *[F.when(ok, e).alias(name) for name, e in typed.items()], F.col("corrupt"), *extra)
+    return decode_once(typed_df)
+
+
+def decode_once(df: DataFrame) -> DataFrame:
+    """Keep the decoding projection from being copied into later filters.
+
+    Catalyst pushes a filter below a deterministic projection by substituting each
+    column's expression into the filter, so a filter on typed fields would decode the
+    JSON payload again per field. A projection holding a nondeterministic column (the
+    landing task's partition id, kept as ``_task``) is not pushed through, so each
+    payload is decoded once per row.
+    """
+    return df.withColumn("_task", F.spark_partition_id())
 
 
 def typed_records(feed: DataFrame, keep_raw: bool = False, dedup: bool = True) -> DataFrame:
@@ -67,10 +80,23 @@ def typed_records(feed: DataFrame, keep_raw: bool = False, dedup: bool = True) -
     Copies of a record are identical rows, so a consumer that keeps one row per key in a
     landing order (last write wins) may pass ``dedup=False`` and save a shuffle.
     """
-    records = (distinct_records(feed) if dedup else feed).drop("delivery_id")
+    records = (distinct_records(feed) if dedup else spread(feed)).drop("delivery_id")
     return type_payload(records, keep_raw=keep_raw)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer tasks than cores.
+
+    Decoding payloads is CPU work done in the scan's tasks. A large feed already has far
+    more scan tasks than cores and is left as it is; a feed stored in a few large row
+    groups would otherwise be decoded by a handful of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def all_present(cols: list[str] = PAYLOAD_FIELDS):
     cond = F.lit(True)
     for c in cols:
