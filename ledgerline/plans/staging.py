@@ -54,11 +54,16 @@ def quarantine_reason(df: DataFrame) -> DataFrame:
     return df.filter(F.col("status") == QUARANTINED).select("run_ts", *RECORD_KEY, rule.alias("rule"), "data")
 
 
+# Typed payload fields carried with every staged row, so later steps never decode it again.
+CARRIED = ["order_id", "order_ts", "courier_id", "address", "delivery_ts", "rate", "sum", "tip_sum"]
+STAGED_COLUMNS = ["id", "delivery_id", "data", *CARRIED]
+
+
 def run_events(statused: DataFrame) -> DataFrame:
     """Per (delivery_id, run), the run's last stageable record: the upsert that run performs."""
     staged = statused.filter(F.col("status") == STAGED)
     last = last_per_key(staged, ["delivery_id", "run_ts"], ["slice_id", "page_offset", "page_pos"])
-    return last.select("delivery_id", F.col("run_ts").alias("u"), "data", "delivery_ts")
+    return last.select("delivery_id", F.col("run_ts").alias("u"), "data", *CARRIED)
 
 
 def upsert_without_deletes(statused: DataFrame) -> DataFrame:
@@ -78,20 +83,20 @@ def upsert_without_deletes(statused: DataFrame) -> DataFrame:
 class StagingStep:
     """Result of applying a block of runs to staging."""
 
-    versions: DataFrame  # delivery_id, u, data, delivery_ts, id, next_u, deleted_at, end_at, inserted
-    staged: DataFrame  # id, delivery_id, data, delivery_ts: staging after the block
+    versions: DataFrame  # delivery_id, u, data, typed fields, id, next_u, deleted_at, end_at, inserted
+    staged: DataFrame  # id, delivery_id, data and the typed fields: staging after the block
 
 
 def apply_runs(state: DataFrame | None, statused: DataFrame, runs: DataFrame) -> StagingStep:
     """Apply a block of runs (records with status, and the runs' windows) to staging ``state``.
 
-    ``state`` has (id, delivery_id, data, delivery_ts) or is None for an empty table.
+    ``state`` has ``STAGED_COLUMNS`` or is None for an empty table.
     Deletion looks only at runs of the block whose window covers a version's delivery
     time; rows with a missing or unreadable delivery time are never deleted.
     """
     events = run_events(statused).withColumn("id", F.lit(None).cast("int"))
     if state is not None:
-        prior = state.select("delivery_id", F.lit(None).cast("timestamp_ntz").alias("u"), "data", "delivery_ts",
+        prior = state.select("delivery_id", F.lit(None).cast("timestamp_ntz").alias("u"), "data", *CARRIED,
                              F.col("id").cast("int").alias("id"))
         versions = prior.unionByName(events)
     else:
@@ -118,10 +123,9 @@ def apply_runs(state: DataFrame | None, statused: DataFrame, runs: DataFrame) ->
         final = final.drop("id").join(known_ids, "delivery_id", "left")
         kept = final.filter(F.col("_old_id").isNotNull()).withColumn("id", F.col("_old_id"))
         fresh = number_rows(final.filter(F.col("_old_id").isNull()), ["delivery_id"], start=base + 1)
-        staged = kept.select("id", "delivery_id", "data", "delivery_ts").unionByName(
-            fresh.select("id", "delivery_id", "data", "delivery_ts"))
+        staged = kept.select(*STAGED_COLUMNS).unionByName(fresh.select(*STAGED_COLUMNS))
     else:
-        staged = number_rows(final.drop("id"), ["delivery_id"]).select("id", "delivery_id", "data", "delivery_ts")
+        staged = number_rows(final.drop("id"), ["delivery_id"]).select(*STAGED_COLUMNS)
     return StagingStep(versions=versions.drop("_vkey"), staged=staged)
 
 

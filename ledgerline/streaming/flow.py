@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline import session as S
 from ledgerline.operators.keys import max_id, number_rows
 from ledgerline.operators.merge import upsert
-from ledgerline.operators.records import PAYLOAD_FIELDS, all_present, type_payload, typed_records
+from ledgerline.operators.records import PAYLOAD_FIELDS, all_present, typed_records
 from ledgerline.plans import couriers as C
 from ledgerline.plans import ledger as L
 from ledgerline.plans import staging as SG
@@ -90,15 +90,14 @@ def fact_candidates(versions: DataFrame, runs_idx: DataFrame, first_named: DataF
     """Valid staged versions as fact candidates alive over run indexes [s, e); and invalid ones.
 
     A version is valid when its payload has all nine fields and non-negative money; it
-    counts only from the run its courier is in the dimension.
+    counts only from the run its courier is in the dimension. The versions carry their
+    typed fields, so nothing is decoded here.
     """
-    typed = type_payload(versions.withColumnRenamed("delivery_id", "_staged_id"), "data")
-    valid = ~F.col("corrupt") & all_present() & (F.col("sum") >= 0) & (F.col("tip_sum") >= 0)
-    typed = typed.withColumn("_valid", valid)
+    valid = all_present() & (F.col("sum") >= 0) & (F.col("tip_sum") >= 0)
+    typed = versions.withColumn("_valid", valid)
     reasons = F.filter(
         F.array(
-            F.when(F.col("corrupt"), F.lit("corrupt")),
-            *[F.when(~F.col("corrupt") & F.col(c).isNull(), F.lit(f"missing:{c}")) for c in PAYLOAD_FIELDS],
+            *[F.when(F.col(c).isNull(), F.lit(f"missing:{c}")) for c in PAYLOAD_FIELDS],
             F.when(F.col("sum") < 0, F.lit("negative:sum")),
             F.when(F.col("tip_sum") < 0, F.lit("negative:tip_sum")),
         ),
@@ -106,7 +105,7 @@ def fact_candidates(versions: DataFrame, runs_idx: DataFrame, first_named: DataF
     )
     invalid = typed.filter(~F.col("_valid") & F.col("u").isNotNull()).select(
         F.col("u").alias("run_ts"), F.lit("dm_deliveries").alias("table"), F.explode(reasons).alias("rule"),
-        F.col("_staged_id").alias("key"),
+        F.col("delivery_id").alias("key"),
     )
     starts = runs_idx.select(F.col("run_ts").alias("_u"), F.col("idx").alias("_s"))
     ends = runs_idx.select(F.col("run_ts").alias("_end"), F.col("idx").alias("_e"))
@@ -114,8 +113,8 @@ def fact_candidates(versions: DataFrame, runs_idx: DataFrame, first_named: DataF
                                   "_named_idx")
     cand = (
         typed.filter(F.col("_valid"))
-        .join(starts, F.col("u") == F.col("_u"), "left")
-        .join(ends, F.col("end_at") == F.col("_end"), "left")
+        .join(F.broadcast(starts), F.col("u") == F.col("_u"), "left")
+        .join(F.broadcast(ends), F.col("end_at") == F.col("_end"), "left")
         .join(named, F.col("courier_id") == F.col("_nid"), "inner")
         .withColumn("s", F.greatest(F.coalesce(F.col("_s"), F.lit(0)), F.col("_named_idx")))
         .withColumn("e", F.coalesce(F.col("_e"), F.lit(m)))
@@ -207,8 +206,13 @@ def block_ledger(history: DataFrame, prior_fact: DataFrame | None, dim: DataFram
     return L.ledger_values(L.group_totals(named)).select(*L.LEDGER_COLUMNS)
 
 
+def _phase(spark: SparkSession, name: str) -> None:
+    spark.sparkContext.setJobDescription(f"courier flow: {name}")
+
+
 def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages: DataFrame, checkpoint: bool = True) -> State:
     """Apply every run of ``feed_block`` (runs after those already applied) to ``state``."""
+    _phase(spark, "runs")
     runs = feed_runs(feed_block)
     if state.progress is not None:
         done = state.progress.agg(F.max("run_ts")).first()[0]
@@ -216,24 +220,20 @@ def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages:
             feed_block = feed_block.filter(F.col("run_ts") > F.lit(done))
             runs = runs.filter(F.col("run_ts") > F.lit(done))
     runs_idx = indexed_runs(runs)
-    if checkpoint:
-        runs_idx = runs_idx.checkpoint()
     m = runs_idx.count()
     if m == 0:
         return state
+    _phase(spark, "couriers")
     last_rt = runs_idx.agg(F.max("run_ts")).first()[0]
     visible = pages.filter(F.col("fetched_at") <= F.lit(last_rt))
     objects = C.land_objects(visible)
-    if checkpoint:
-        objects = objects.checkpoint()
     first_seen = C.courier_first_seen(objects)
     first_named = C.courier_first_named(objects)
 
     stg_couriers = stage_couriers_by_fetch(objects)
     dim = refresh_dimension(state.dm_couriers, objects, runs_idx)
-    if checkpoint:
-        dim = dim.checkpoint()
 
+    _phase(spark, "staging")
     typed = typed_records(feed_block)
     statused = SG.with_status(typed, first_seen)
     if checkpoint:
@@ -241,10 +241,12 @@ def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages:
     step = SG.apply_runs(state.stg_deliveries, statused, runs_idx.select("run_ts", "window_from"))
     versions = step.versions.checkpoint() if checkpoint else step.versions
 
+    _phase(spark, "fact history")
     cand, invalid = fact_candidates(versions, runs_idx, first_named, m)
     history = fact_history(cand, state.dm_deliveries, m)
     if checkpoint:
         history = history.checkpoint()
+    _phase(spark, "fact and ledger")
     fact = final_fact(history, state.dm_deliveries, dim, m)
     produced = block_ledger(history, state.dm_deliveries, dim, C.name_history(objects), runs_idx, m)
     if state.dm_courier_ledger is None:
@@ -275,6 +277,7 @@ def save(spark: SparkSession, state: State, warehouse: str, version: int) -> Sta
         if df is None:
             out[name] = None
             continue
+        _phase(spark, f"write {name}")
         write_table(df, f"{base}/{name}")
         out[name] = spark.read.parquet(f"{base}/{name}")
     spark.createDataFrame([(version,)], "committed int").write.parquet(f"{warehouse.rstrip('/')}/_versions/version={version}")
