@@ -543,8 +543,8 @@ def incremental_ledger_refresh(spark: SparkSession, data_dir: str, split=SPLIT_T
     touched = moved.unionByName(renamed_months).distinct()
     touched_fact = new_fact.join(touched, L.LEDGER_KEY, "left_semi").drop("settlement_year", "settlement_month")
     recomputed = L.ledger_values(L.group_totals(L.attach_names(touched_fact, new_dim))).select(*L.LEDGER_COLUMNS)
-    kept = earlier.join(touched, L.LEDGER_KEY, "left_anti")
-    return _stored(spark, kept.unionByName(recomputed), "dm_courier_ledger")
+    kept = earlier.join(touched, L.LEDGER_KEY, "left_anti").select(*L.LEDGER_COLUMNS)
+    return _stored(spark, kept.unionByName(recomputed).select(*L.LEDGER_COLUMNS), "dm_courier_ledger")
 
 
 # ---------------------------------------------------------------- settlement
