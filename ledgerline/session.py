@@ -34,8 +34,10 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for reliable checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when set. Only when it is unset (a local
-    session) is a fresh folder under the system temporary directory taken.
+    Uses the cluster's ``spark.checkpoint.dir`` when set. Only a local session without
+    one gets a fresh folder under the system temporary directory; on a cluster a
+    machine-local folder would not be shared by the executors, so an unset setting is an
+    error there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -44,6 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="ledgerline-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

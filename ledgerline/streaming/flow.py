@@ -183,15 +183,28 @@ def final_fact(history: DataFrame, prior_fact: DataFrame | None, dim: DataFrame,
                            "rate", "sum", "tip_sum")
 
 
-def block_ledger(history: DataFrame, prior_fact: DataFrame | None, dim: DataFrame, names: DataFrame,
-                 runs_idx: DataFrame, m: int) -> DataFrame:
-    """Ledger rows produced by the block, each with the values of the last run producing it."""
-    versions = history
+def block_ledger(history: DataFrame, prior_fact: DataFrame | None, prior_dim: DataFrame | None, dim: DataFrame,
+                 names: DataFrame, runs_idx: DataFrame, m: int) -> DataFrame:
+    """Ledger rows the block changes, each with the values of the last run producing it.
+
+    Every run of the block produces the ledger over the whole fact, but a courier-month
+    whose orders did not change in the block and whose courier kept its name comes out
+    exactly as it is stored. So only touched groups are recomputed: those holding an
+    order with a new fact version, and every group of a renamed courier. The upsert of
+    the result into the stored ledger then equals the full recomputation.
+    """
+    touched_orders = history.select("order_id").distinct()
+    versions = L.with_period(history)
     if prior_fact is not None:
-        untouched = prior_fact.join(history.select("order_id").distinct(), "order_id", "left_anti").select(
-            "order_id", *VALUE_FIELDS, F.lit(0).alias("a"), F.lit(m).alias("b"))
-        versions = versions.unionByName(untouched)
-    versions = L.with_period(versions)
+        untouched = L.with_period(prior_fact.join(touched_orders, "order_id", "left_anti").select(
+            "order_id", *VALUE_FIELDS, F.lit(0).alias("a"), F.lit(m).alias("b")))
+        touched_keys = versions.select(*L.LEDGER_KEY)
+        if prior_dim is not None:
+            renamed = dim.join(prior_dim.select("_id", F.col("name").alias("_old_name")), "_id", "inner").filter(
+                ~F.col("name").eqNullSafe(F.col("_old_name"))).select(F.col("_id").alias("courier_key"))
+            touched_keys = touched_keys.unionByName(untouched.join(renamed, "courier_key", "left_semi").select(*L.LEDGER_KEY))
+        touched_keys = touched_keys.distinct()
+        versions = versions.unionByName(untouched.join(touched_keys, L.LEDGER_KEY, "left_semi"))
     key = L.LEDGER_KEY
     last_run = versions.groupBy(*key).agg((F.max("b") - 1).alias("_last"))
     at_last = versions.join(last_run, key).filter(F.col("b") - 1 == F.col("_last"))
@@ -199,7 +212,7 @@ def block_ledger(history: DataFrame, prior_fact: DataFrame | None, dim: DataFram
     ids = dim.select(F.col("_id").alias("courier_key"), F.col("id").alias("courier_id"))
     hist = names.select(F.col("_id").alias("_hid"), F.col("name").alias("courier_name"), "valid_from", "valid_to")
     named = (
-        at_last.join(rt, "_last").join(ids, "courier_key", "inner")
+        at_last.join(F.broadcast(rt), "_last").join(ids, "courier_key", "inner")
         .join(hist, (F.col("courier_key") == F.col("_hid")) & (F.col("valid_from") <= F.col("_last_rt"))
               & (F.col("valid_to").isNull() | (F.col("_last_rt") < F.col("valid_to"))), "inner")
     )
@@ -248,7 +261,7 @@ def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages:
         history = history.checkpoint()
     _phase(spark, "fact and ledger")
     fact = final_fact(history, state.dm_deliveries, dim, m)
-    produced = block_ledger(history, state.dm_deliveries, dim, C.name_history(objects), runs_idx, m)
+    produced = block_ledger(history, state.dm_deliveries, state.dm_couriers, dim, C.name_history(objects), runs_idx, m)
     if state.dm_courier_ledger is None:
         ledger = number_rows(produced, L.LEDGER_KEY)
     else:
