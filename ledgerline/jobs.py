@@ -426,21 +426,19 @@ def courier_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact mean, median and 90th-percentile delivery minutes per courier-month.
 
-    Percentiles are nearest-rank: the ceil(p * n)-th smallest value. One window
-    partitioned by courier-month sorts each group in its own task (spilling if large);
-    the aggregation after it reuses that partitioning.
+    Percentiles are nearest-rank (the ceil(p * n)-th smallest value), selected without
+    sorting any courier-month in a single task, so the busiest courier's months are
+    spread like any other data; the mean is a partial aggregation.
     """
-    fact = L.with_period(Inputs(spark, data_dir).fact()).withColumn("minutes", minutes_between(F.col("order_ts"), F.col("delivery_ts")))
+    from ledgerline.operators.quantiles import exact_percentiles
+
+    fact = L.with_period(Inputs(spark, data_dir).fact()).withColumn(
+        "minutes", minutes_between(F.col("order_ts"), F.col("delivery_ts")))
     key = L.LEDGER_KEY
-    w = Window.partitionBy(*key).orderBy("minutes")
-    ranked = fact.select(*key, "minutes").withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    return ranked.groupBy(*key).agg(
-        F.max("_n").cast("int").alias("deliveries"),
-        F.avg("minutes").alias("mean_minutes"),
-        F.max(F.when(F.col("_rn") == F.ceil(F.col("_n") * 0.5), F.col("minutes"))).alias("median_minutes"),
-        F.max(F.when(F.col("_rn") == F.ceil(F.col("_n") * 0.9), F.col("minutes"))).alias("p90_minutes"),
-    )
+    pct = exact_percentiles(fact, key, "minutes", "order_id", {"median_minutes": 0.5, "p90_minutes": 0.9})
+    means = fact.groupBy(*key).agg(F.avg("minutes").alias("mean_minutes"))
+    return pct.join(means, key).select(*key, F.col("n").cast("int").alias("deliveries"), "mean_minutes",
+                                       "median_minutes", "p90_minutes")
 
 
 def ledger_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

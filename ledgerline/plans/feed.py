@@ -67,9 +67,11 @@ def page_of_run(typed: DataFrame, offset: int = PAGE_SIZE, limit: int = PAGE_SIZ
     usable = typed.filter(F.col("delivery_ts").isNotNull() & F.col("delivery_id").isNotNull())
     per_run = last_per_key(usable, ["run_ts", "delivery_id"], FEED_ORDER)
     w = Window.partitionBy("run_ts").orderBy("delivery_ts", "delivery_id")
-    ranked = per_run.withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
-    return ranked.filter((F.col("rank") >= offset) & (F.col("rank") < offset + limit)).select(
-        "run_ts", "rank", "delivery_id", "delivery_ts"
+    # Filtering on the row number itself lets Spark keep only the first offset + limit rows
+    # per run in each task before the shuffle (a partial per-group limit).
+    ranked = per_run.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= offset + limit)
+    return ranked.filter(F.col("_rn") > offset).select(
+        "run_ts", (F.col("_rn") - 1).cast("int").alias("rank"), "delivery_id", "delivery_ts"
     )
 
 

@@ -52,7 +52,8 @@ def first_covering_run(df: DataFrame, key: list[str], ts: str, after: str | None
     if require_ts_before_run:
         cond = cond & (F.col("_ts") <= F.col("_rt"))
     aggs = [F.min("_rt").alias(out)] + ([F.count(F.lit(1)).alias(count_out)] if count_out else [])
-    hits = probe.join(r, "_day").filter(cond).groupBy(*key).agg(*aggs)
+    # The run table holds one row per run (bounded by the calendar), so it is broadcast.
+    hits = probe.join(F.broadcast(r), "_day").filter(cond).groupBy(*key).agg(*aggs)
     return df.join(hits, key, "left")
 
 
@@ -71,7 +72,7 @@ def first_run_at_or_after(df: DataFrame, ts: str, runs_idx: DataFrame, out: str
     )
     probe = df.select(F.col(ts).alias("_t")).filter(F.col("_t").isNotNull()).distinct()
     found = (
-        probe.join(by_day, F.to_date(probe["_t"]) == by_day["_day"])
+        probe.join(F.broadcast(by_day), F.to_date(probe["_t"]) == by_day["_day"])
         .filter((F.col("_lo").isNull() | (F.col("_lo") < F.col("_t"))) & (F.col("_t") <= F.col("_hi")))
         .select("_t", F.col("idx").alias("_found"))
     )

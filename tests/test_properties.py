@@ -70,3 +70,24 @@ def test_clean_feed_gives_no_fit_violations(spark, sf001):
 
 def test_ledger_totals_reconcile_with_fact(spark, sf001):
     assert jobs.ledger_fact_reconciliation(spark, sf001).filter(~F.col("balanced")).count() == 0
+
+
+def test_exact_percentiles_match_sorting_with_a_hot_group(spark):
+    import math
+    import random
+
+    from ledgerline.operators.quantiles import exact_percentiles
+
+    rng = random.Random(7)
+    # Made-up values: one group holds most rows, others are tiny; ties included.
+    rows = [("hot", float(rng.randint(0, 50)), i) for i in range(3000)]
+    rows += [(f"g{j}", float(rng.randint(0, 9)), 10_000 + j * 10 + i) for j in range(20) for i in range(j % 4 + 1)]
+    df = spark.createDataFrame(rows, "g string, v double, t long")
+    got = {r.g: (r.n, r.p50, r.p90) for r in exact_percentiles(df, ["g"], "v", "t", {"p50": 0.5, "p90": 0.9}).collect()}
+    groups = {}
+    for g, v, _t in rows:
+        groups.setdefault(g, []).append(v)
+    for g, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        assert got[g] == (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.9 * n) - 1])
