@@ -195,7 +195,7 @@ def identity_groups(typed: DataFrame, checkpoint: bool = True, max_rounds: int =
     label among its deliveries, then each delivery the smallest label among its orders;
     rounds repeat until no label changes. Each round is two joins and two aggregations on
     the edge list (a delivery's fan-out is its orders, never all pairs of a group), and
-    lineage is cut with a reliable checkpoint every few rounds.
+    lineage is cut with a reliable checkpoint after every round.
     """
     edges = linked_pairs(typed)
     if checkpoint:
