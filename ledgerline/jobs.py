@@ -842,3 +842,13 @@ def stale_ledger_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("_c") != F.col("orders_count")) | (F.col("_t") != F.col("orders_total_sum")), F.lit("differs"))
     cols = [c for c in L.LEDGER_COLUMNS if c != "courier_id"]
     return j.withColumn("status", status).filter(F.col("status").isNotNull()).select("status", *cols)
+
+
+def courier_flow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records the courier flow quarantined, with run, table, rule and key, as stored."""
+    return _batch_state(spark, data_dir).quarantine.select("run_ts", "table", "rule", "key")
+
+
+def courier_flow_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-run load counts recorded by the courier flow, as stored."""
+    return _batch_state(spark, data_dir).load_counts

@@ -91,3 +91,21 @@ def test_exact_percentiles_match_sorting_with_a_hot_group(spark):
         vals.sort()
         n = len(vals)
         assert got[g] == (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.9 * n) - 1])
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark, sf0001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = spark_rows(jobs.courier_ledger(spark, sf0001)), spark_rows(jobs.reload_window(spark, sf0001))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = spark_rows(jobs.courier_ledger(spark, sf0001)), spark_rows(jobs.reload_window(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same(few[0], many[0], "courier_ledger")
+    assert_same(few[1], many[1], "reload_window")
+
+
+def test_flow_load_counts_equal_standalone_counts(spark, sf0001):
+    assert_same(spark_rows(jobs.courier_flow_load_counts(spark, sf0001)), spark_rows(jobs.load_counts(spark, sf0001)),
+                "load counts")
