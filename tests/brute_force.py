@@ -184,3 +184,49 @@ def run_flow(feed_rows, page_rows):
             fact[o] = t | {"courier_key": t["courier_id"]}
         ledger.update(ledger_of(fact, dim))
     return staging, fact, ledger, counts, dim
+
+
+def stage_couriers(page_rows):
+    """Staged couriers after applying fetches in order: {_id: (id, object)}."""
+    staged = {}
+    by_fetch = {}
+    for fetched, offset, pos, obj in page_objects(page_rows):
+        by_fetch.setdefault(fetched, []).append((offset, pos, obj))
+    for fetched in sorted(by_fetch):
+        last = {}
+        for offset, pos, obj in sorted(by_fetch[fetched], key=lambda x: (x[0], x[1])):
+            if isinstance(obj.get("_id"), str):
+                last[obj["_id"]] = obj
+        next_id = max((v[0] for v in staged.values()), default=0) + 1
+        for cid in sorted(last):
+            if cid in staged:
+                staged[cid] = (staged[cid][0], last[cid])
+            else:
+                staged[cid] = (next_id, last[cid])
+                next_id += 1
+    return staged
+
+
+def stage_deliveries_without_deletes(feed_rows, page_rows):
+    """Staging after every run's upserts with no window delete: {delivery_id: (id, data)}."""
+    objects = page_objects(page_rows)
+    records = {}
+    for r in feed_rows:
+        records.setdefault((r["slice_id"], r["page_offset"], r["page_pos"]), r)
+    staged = {}
+    for rt in sorted({r["run_ts"] for r in records.values()}):
+        known = {o[3].get("_id") for o in objects if o[0] <= rt and isinstance(o[3].get("_id"), str)}
+        last = {}
+        for k in sorted(k for k, r in records.items() if r["run_ts"] == rt):
+            t = type_payload(records[k]["data"])
+            if t["corrupt"] or t["delivery_id"] is None or t["courier_id"] is None or t["courier_id"] not in known:
+                continue
+            last[t["delivery_id"]] = records[k]["data"]
+        next_id = max((v[0] for v in staged.values()), default=0) + 1
+        for d in sorted(last):
+            if d in staged:
+                staged[d] = (staged[d][0], last[d])
+            else:
+                staged[d] = (next_id, last[d])
+                next_id += 1
+    return staged

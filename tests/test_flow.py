@@ -54,3 +54,20 @@ def test_clean_ledger_keys_are_a_subset_of_stored(spark, case):
 
 def test_rate_avg_is_never_double_rounded():
     assert Decimal((200 * 152 + 101) // (2 * 101)) / 100 == Decimal("1.50")
+
+
+def test_staged_couriers_match_fetch_by_fetch_model(spark, case):
+    import json
+
+    data_dir, _model = case
+    want = brute_force.stage_couriers(_rows(spark, data_dir, "courier_pages"))
+    got = {r._id: (r.id, json.loads(r.data)) for r in jobs.upsert_stg_couriers(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_staged_deliveries_match_run_by_run_model(spark, case):
+    data_dir, _model = case
+    want = brute_force.stage_deliveries_without_deletes(_rows(spark, data_dir, "delivery_feed"),
+                                                        _rows(spark, data_dir, "courier_pages"))
+    got = {r.delivery_id: (r.id, r.data) for r in jobs.upsert_stg_deliveries(spark, data_dir).collect()}
+    assert got == want
