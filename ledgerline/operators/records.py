@@ -113,7 +113,7 @@ def last_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Keep, per key, the row that sorts last by ``order`` (the last write wins).
 
     A window partitioned by the key: one shuffle on the key, no global ordering.
-    Ties on ``order`` must not occur (callers order by a unique landing position).
+    Rows may tie on ``order`` only when they are copies of one record (identical rows).
     """
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
