@@ -821,9 +821,22 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the courier flow
 
+# One warehouse folder per (application, input folder): the flow is rerunnable, so a later
+# job over the same inputs finds every run applied and reads the stored layers, and runs
+# landed since are applied on top.
+_WAREHOUSES: dict[tuple[str, str], str] = {}
+
+
+def default_warehouse(spark: SparkSession, data_dir: str) -> str:
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _WAREHOUSES:
+        _WAREHOUSES[key] = S.work_dir(spark, "warehouse")
+    return _WAREHOUSES[key]
+
+
 def _batch_state(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> flow.State:
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse or S.work_dir(spark, "warehouse")
+    warehouse = warehouse or default_warehouse(spark, data_dir)
     return flow.run_batch(spark, inputs.feed(), inputs.pages(), warehouse)
 
 
