@@ -122,7 +122,25 @@ def fact_candidates(versions: DataFrame, runs_idx: DataFrame, first_named: DataF
         .select("order_id", F.col("delivery_id"), "order_ts", F.col("courier_id").alias("courier_key"), "address",
                 "delivery_ts", "rate", "sum", "tip_sum", "s", "e")
     )
-    return cand, invalid
+    return merge_adjacent(cand), invalid
+
+
+def merge_adjacent(cand: DataFrame) -> DataFrame:
+    """Merge consecutive candidates of a delivery with equal values into one interval.
+
+    A delivery re-sent unchanged by every run that covers it has one version per run;
+    merged, it is one candidate, which keeps the per-order work of ``fact_history``
+    proportional to real changes. Gaps-and-islands over a window partitioned by delivery.
+    """
+    fields = ["order_id", *VALUE_FIELDS]
+    value = F.struct(*[F.col(c) for c in fields])
+    w = Window.partitionBy("delivery_id").orderBy("s")
+    flagged = cand.withColumn("_v", value).withColumn(
+        "_new", F.when(F.lag("_v").over(w).eqNullSafe(F.col("_v")) & (F.lag("e").over(w) == F.col("s")), 0).otherwise(1))
+    islands = flagged.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = islands.groupBy("delivery_id", "_island").agg(F.first("_v").alias("_v"), F.min("s").alias("s"),
+                                                           F.max("e").alias("e"))
+    return merged.select(*[F.col(f"_v.{c}").alias(c) for c in fields if c != "delivery_id"], "delivery_id", "s", "e")
 
 
 def fact_history(cand: DataFrame, prior_fact: DataFrame | None, m: int) -> DataFrame:
@@ -206,17 +224,22 @@ def block_ledger(history: DataFrame, prior_fact: DataFrame | None, prior_dim: Da
         touched_keys = touched_keys.distinct()
         versions = versions.unionByName(untouched.join(touched_keys, L.LEDGER_KEY, "left_semi"))
     key = L.LEDGER_KEY
-    last_run = versions.groupBy(*key).agg((F.max("b") - 1).alias("_last"))
-    at_last = versions.join(last_run, key).filter(F.col("b") - 1 == F.col("_last"))
-    rt = runs_idx.select(F.col("idx").alias("_last"), F.col("run_ts").alias("_last_rt"))
+    # Totals per (group, end run) with partial aggregation, so a courier with a large share
+    # of all orders sends one partial row per task; the group's row is the one ending last.
+    per_end = versions.groupBy(*key, "b").agg(
+        F.count("order_id").alias("_orders"), F.sum("sum").alias("_total"), F.sum("tip_sum").alias("_tips"),
+        F.sum(F.col("rate").cast("long")).alias("_rate_sum"), F.count("rate").alias("_rate_n"))
+    latest = per_end.groupBy(*key).agg(F.max_by(F.struct("b", "_orders", "_total", "_tips", "_rate_sum", "_rate_n"),
+                                                 "b").alias("_t")).select(*key, "_t.*")
+    rt = runs_idx.select((F.col("idx") + 1).alias("b"), F.col("run_ts").alias("_last_rt"))
     ids = dim.select(F.col("_id").alias("courier_key"), F.col("id").alias("courier_id"))
     hist = names.select(F.col("_id").alias("_hid"), F.col("name").alias("courier_name"), "valid_from", "valid_to")
     named = (
-        at_last.join(F.broadcast(rt), "_last").join(ids, "courier_key", "inner")
+        latest.join(F.broadcast(rt), "b").join(ids, "courier_key", "inner")
         .join(hist, (F.col("courier_key") == F.col("_hid")) & (F.col("valid_from") <= F.col("_last_rt"))
               & (F.col("valid_to").isNull() | (F.col("_last_rt") < F.col("valid_to"))), "inner")
     )
-    return L.ledger_values(L.group_totals(named)).select(*L.LEDGER_COLUMNS)
+    return L.ledger_values(named).select(*L.LEDGER_COLUMNS)
 
 
 def _phase(spark: SparkSession, name: str) -> None:
@@ -256,6 +279,8 @@ def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages:
 
     _phase(spark, "fact history")
     cand, invalid = fact_candidates(versions, runs_idx, first_named, m)
+    if checkpoint:
+        cand = cand.checkpoint()
     history = fact_history(cand, state.dm_deliveries, m)
     if checkpoint:
         history = history.checkpoint()
