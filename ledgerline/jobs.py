@@ -827,7 +827,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 _WAREHOUSES: dict[tuple[str, str], str] = {}
 
 
-def default_warehouse(spark: SparkSession, data_dir: str) -> str:
+def _default_warehouse(spark: SparkSession, data_dir: str) -> str:
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     if key not in _WAREHOUSES:
         _WAREHOUSES[key] = S.work_dir(spark, "warehouse")
@@ -836,7 +836,7 @@ def default_warehouse(spark: SparkSession, data_dir: str) -> str:
 
 def _batch_state(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> flow.State:
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse or default_warehouse(spark, data_dir)
+    warehouse = warehouse or _default_warehouse(spark, data_dir)
     return flow.run_batch(spark, inputs.feed(), inputs.pages(), warehouse)
 
 
