@@ -251,3 +251,120 @@ SELECT CAST(slice_id AS BIGINT) AS slice_id, run_ts, CAST(page_offset AS INTEGER
        CAST(max(copies) AS INTEGER) AS copies, CAST(count(*) AS INTEGER) AS records
 FROM (SELECT slice_id, run_ts, page_offset, page_pos, count(*) AS copies FROM delivery_feed GROUP BY ALL)
 GROUP BY ALL HAVING max(copies) > 1"""
+
+SCAN_TABLE_SQL = """
+SELECT CAST(slice_id AS BIGINT) AS slice_id, run_ts, window_from, CAST(page_offset AS INTEGER) AS page_offset,
+       CAST(page_pos AS INTEGER) AS page_pos, delivery_id, data FROM delivery_feed"""
+
+SOURCE_DELIVERIES_PAGED_SQL = """
+SELECT DISTINCT ON (slice_id, page_offset, page_pos) run_ts, CAST(slice_id AS BIGINT) AS slice_id,
+       CAST(page_offset + page_pos AS BIGINT) AS seq, delivery_id, data
+FROM delivery_feed"""
+
+DEDUP_LAST_WRITE_SQL = """
+SELECT delivery_id, run_ts, CAST(slice_id AS BIGINT) AS slice_id, CAST(page_offset AS INTEGER) AS page_offset,
+       CAST(page_pos AS INTEGER) AS page_pos, data
+FROM delivery_feed WHERE delivery_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY run_ts DESC, slice_id DESC, page_offset DESC, page_pos DESC) = 1"""
+
+EXTRACT_YEAR_MONTH_SQL = _with(TYPED_RECORDS_CTE) + """
+SELECT CAST(slice_id AS BIGINT) AS slice_id, CAST(page_offset AS INTEGER) AS page_offset, CAST(page_pos AS INTEGER) AS page_pos,
+       CAST(year(order_ts) AS INTEGER) AS settlement_year, CAST(month(order_ts) AS INTEGER) AS settlement_month
+FROM typed WHERE order_ts IS NOT NULL"""
+
+FILTER_JSON_TIME_RANGE_SQL = _with(TYPED_RECORDS_CTE) + """
+SELECT CAST(slice_id AS BIGINT) AS slice_id, CAST(page_offset AS INTEGER) AS page_offset, CAST(page_pos AS INTEGER) AS page_pos,
+       delivery_id, delivery_ts
+FROM typed WHERE delivery_ts BETWEEN TIMESTAMP '2025-02-01 00:00:00' AND TIMESTAMP '2025-02-28 23:59:59'"""
+
+JOIN_COURIER_DELIVERIES_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, FACT_CTE) + """
+SELECT f.order_id, CAST(f.courier_id AS INTEGER) AS courier_id, d.name AS courier_name, f.order_ts, CAST(f.rate AS INTEGER) AS rate,
+       f.sum, f.tip_sum
+FROM fact f JOIN dim d ON f.courier_id = d.id"""
+
+CHECK_RATING_RANGE_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, FACT_CTE) + """
+SELECT 'dm_deliveries' AS "table", 'rate_1_5' AS rule, order_id AS key FROM fact WHERE rate < 1 OR rate > 5"""
+
+LOOKUP_COURIER_KEY_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE) + """
+SELECT CAST(t.slice_id AS BIGINT) AS slice_id, CAST(t.page_offset AS INTEGER) AS page_offset, CAST(t.page_pos AS INTEGER) AS page_pos,
+       t.delivery_id, t.courier_id AS courier_key, d.id AS courier_id
+FROM typed t JOIN dim d ON t.courier_id = d._id WHERE NOT t.corrupt"""
+
+SEMI_JOIN_KNOWN_COURIERS_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE) + """
+SELECT CAST(t.slice_id AS BIGINT) AS slice_id, CAST(t.page_offset AS INTEGER) AS page_offset, CAST(t.page_pos AS INTEGER) AS page_pos,
+       t.delivery_id, t.courier_id
+FROM typed t JOIN first_seen f ON t.courier_id = f._id AND f.first_seen <= t.run_ts WHERE NOT t.corrupt"""
+
+RESTAURANT_COURIER_MONTH_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, FACT_CTE) + """
+SELECT CAST(o.restaurant_id AS BIGINT) AS restaurant_id, f.courier_key, CAST(year(f.order_ts) AS INTEGER) AS settlement_year,
+       CAST(month(f.order_ts) AS INTEGER) AS settlement_month, CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(sum(f.sum) AS DECIMAL(24,2)) AS delivered_sum
+FROM fact f JOIN dm_orders o ON o.order_key = f.order_id GROUP BY ALL"""
+
+LEDGER_FACT_RECONCILIATION_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, FACT_CTE) + """,
+f AS (SELECT CAST(year(order_ts) AS INTEGER) AS y, CAST(month(order_ts) AS INTEGER) AS m, count(*) AS n,
+             sum(sum) AS s, sum(tip_sum) AS t FROM fact GROUP BY ALL),
+l AS (SELECT settlement_year AS y, settlement_month AS m, sum(n_orders) AS n, sum(CAST(total AS DECIMAL(10,2))) AS s,
+             sum(CAST(tips AS DECIMAL(10,2))) AS t FROM groups GROUP BY ALL)
+SELECT coalesce(f.y, l.y) AS settlement_year, coalesce(f.m, l.m) AS settlement_month,
+       CAST(f.n AS BIGINT) AS fact_orders, CAST(l.n AS BIGINT) AS ledger_orders,
+       CAST(f.s AS DECIMAL(24,2)) AS fact_sum, CAST(l.s AS DECIMAL(24,2)) AS ledger_sum,
+       CAST(f.t AS DECIMAL(24,2)) AS fact_tips, CAST(l.t AS DECIMAL(24,2)) AS ledger_tips,
+       (f.n IS NOT DISTINCT FROM l.n AND f.s IS NOT DISTINCT FROM l.s AND f.t IS NOT DISTINCT FROM l.t) AS balanced
+FROM f FULL JOIN l ON f.y = l.y AND f.m = l.m"""
+
+BAND_EDGE_AUDIT_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, FACT_CTE) + f""",
+banded AS (
+  SELECT courier_key, settlement_year, settlement_month, {_RATE_AVG} AS rate_avg, CAST({_BAND} AS INTEGER) AS band FROM groups
+)
+SELECT courier_key, settlement_year, settlement_month, rate_avg,
+       CAST(CASE WHEN rate_avg >= 4.9 THEN 4 WHEN rate_avg >= 4.5 THEN 3 WHEN rate_avg >= 4 THEN 2 ELSE 1 END AS INTEGER) AS shown_band,
+       band
+FROM banded
+WHERE CASE WHEN rate_avg >= 4.9 THEN 4 WHEN rate_avg >= 4.5 THEN 3 WHEN rate_avg >= 4 THEN 2 ELSE 1 END <> band"""
+
+TOP_COURIERS_BY_REWARD_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, FACT_CTE) + f""",
+ledger AS (
+  SELECT courier_key, courier_name, settlement_year, settlement_month,
+         CAST({_REWARD} AS DECIMAL(10,2)) AS courier_reward_sum, CAST(total AS DECIMAL(10,2)) AS orders_total_sum
+  FROM groups
+)
+SELECT settlement_year, settlement_month, CAST(rank AS INTEGER) AS rank, courier_key, courier_name, courier_reward_sum,
+       orders_total_sum
+FROM (SELECT *, row_number() OVER (PARTITION BY settlement_year, settlement_month
+                                   ORDER BY courier_reward_sum DESC, orders_total_sum DESC, courier_key) AS rank FROM ledger)
+WHERE rank <= 10"""
+
+COURIER_ACTIVITY_MONTHLY_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, FACT_CTE) + """,
+active AS (SELECT DISTINCT courier_key, year(order_ts) * 12 + month(order_ts) - 1 AS ym FROM fact),
+months AS (SELECT unnest(range(min(ym), max(ym) + 1)) AS ym FROM active),
+firsts AS (SELECT courier_key, min(ym) AS ym FROM active GROUP BY courier_key)
+SELECT CAST(ym // 12 AS INTEGER) AS settlement_year, CAST(ym % 12 + 1 AS INTEGER) AS settlement_month,
+       CAST((SELECT count(*) FROM active a WHERE a.ym = months.ym) AS INTEGER) AS active,
+       CAST((SELECT count(*) FROM firsts f WHERE f.ym = months.ym) AS INTEGER) AS new,
+       CAST((SELECT count(*) FROM active p WHERE p.ym = months.ym - 1
+             AND NOT EXISTS (SELECT 1 FROM active c WHERE c.ym = months.ym AND c.courier_key = p.courier_key)) AS INTEGER) AS lapsed
+FROM months"""
+
+LATE_ARRIVALS_SQL = _with(TYPED_RECORDS_CTE) + """
+SELECT delivery_id, delivery_ts, run_ts AS first_run_ts,
+       CAST(floor((epoch_us(run_ts) - epoch_us(delivery_ts)) / 86400000000) AS INTEGER) AS days_late
+FROM (SELECT * FROM typed WHERE NOT corrupt AND delivery_id IS NOT NULL AND delivery_ts IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY run_ts, slice_id, page_offset, page_pos) = 1)
+WHERE delivery_ts < window_from"""
+
+KEY_COLLISIONS_SQL = _with(TYPED_RECORDS_CTE) + """,
+pairs AS (SELECT DISTINCT delivery_id, order_id FROM typed WHERE NOT corrupt AND delivery_id IS NOT NULL AND order_id IS NOT NULL)
+SELECT 'delivery_many_orders' AS kind, delivery_id AS id, list_sort(list(order_id)) AS others FROM pairs
+GROUP BY delivery_id HAVING count(*) > 1
+UNION ALL
+SELECT 'order_many_deliveries', order_id, list_sort(list(delivery_id)) FROM pairs GROUP BY order_id HAVING count(*) > 1"""
+
+RUN_COVERAGE_SQL = """
+WITH rec AS (SELECT DISTINCT ON (slice_id, page_offset, page_pos) * FROM delivery_feed),
+per_day AS (SELECT CAST(run_ts AS DATE) AS run_date, count(*) AS records, count(DISTINCT delivery_id) AS deliveries,
+                   count(DISTINCT (slice_id, page_offset)) AS pages FROM rec GROUP BY 1),
+days AS (SELECT CAST(unnest(range(min(run_date), max(run_date) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS run_date FROM per_day)
+SELECT d.run_date, p.records IS NOT NULL AS has_run, CAST(coalesce(p.records, 0) AS BIGINT) AS records,
+       CAST(coalesce(p.deliveries, 0) AS BIGINT) AS deliveries, CAST(coalesce(p.pages, 0) AS BIGINT) AS pages
+FROM days d LEFT JOIN per_day p USING (run_date)"""

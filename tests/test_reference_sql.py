@@ -29,6 +29,23 @@ CASES = [
     ("conform_schema", R.CONFORM_SCHEMA_SQL),
     ("format_timestamp", R.FORMAT_TIMESTAMP_SQL),
     ("retried_pages", R.RETRIED_PAGES_SQL),
+    ("scan_table", R.SCAN_TABLE_SQL),
+    ("source_deliveries_paged", R.SOURCE_DELIVERIES_PAGED_SQL),
+    ("dedup_last_write", R.DEDUP_LAST_WRITE_SQL),
+    ("extract_year_month", R.EXTRACT_YEAR_MONTH_SQL),
+    ("filter_json_time_range", R.FILTER_JSON_TIME_RANGE_SQL),
+    ("join_courier_deliveries", R.JOIN_COURIER_DELIVERIES_SQL),
+    ("check_rating_range", R.CHECK_RATING_RANGE_SQL),
+    ("lookup_courier_key", R.LOOKUP_COURIER_KEY_SQL),
+    ("semi_join_known_couriers", R.SEMI_JOIN_KNOWN_COURIERS_SQL),
+    ("restaurant_courier_month", R.RESTAURANT_COURIER_MONTH_SQL),
+    ("ledger_fact_reconciliation", R.LEDGER_FACT_RECONCILIATION_SQL),
+    ("band_edge_audit", R.BAND_EDGE_AUDIT_SQL),
+    ("top_couriers_by_reward", R.TOP_COURIERS_BY_REWARD_SQL),
+    ("courier_activity_monthly", R.COURIER_ACTIVITY_MONTHLY_SQL),
+    ("late_arrivals", R.LATE_ARRIVALS_SQL),
+    ("key_collisions", R.KEY_COLLISIONS_SQL),
+    ("run_coverage", R.RUN_COVERAGE_SQL),
 ]
 
 
