@@ -368,3 +368,66 @@ days AS (SELECT CAST(unnest(range(min(run_date), max(run_date) + INTERVAL 1 DAY,
 SELECT d.run_date, p.records IS NOT NULL AS has_run, CAST(coalesce(p.records, 0) AS BIGINT) AS records,
        CAST(coalesce(p.deliveries, 0) AS BIGINT) AS deliveries, CAST(coalesce(p.pages, 0) AS BIGINT) AS pages
 FROM days d LEFT JOIN per_day p USING (run_date)"""
+
+COURIER_NAME_HISTORY_SQL = _with(COURIERS_CTE) + """,
+obs AS (SELECT _id, fetched_at, arg_max(name, (page_offset, pos)) AS name FROM objects
+        WHERE _id IS NOT NULL AND name IS NOT NULL GROUP BY _id, fetched_at),
+flagged AS (SELECT *, lag(name) OVER (PARTITION BY _id ORDER BY fetched_at) AS prev FROM obs),
+starts AS (SELECT _id, name, fetched_at AS valid_from FROM flagged WHERE prev IS NULL OR prev <> name)
+SELECT _id, name, valid_from, lead(valid_from) OVER (PARTITION BY _id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY _id ORDER BY valid_from) IS NULL AS is_current
+FROM starts"""
+
+WITHDRAWN_DELIVERIES_SQL = _with(TYPED_RECORDS_CTE) + """,
+last AS (SELECT delivery_id, delivery_ts, run_ts AS last_run_ts FROM typed
+         WHERE NOT corrupt AND delivery_id IS NOT NULL AND delivery_ts IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY run_ts DESC, slice_id DESC, page_offset DESC, page_pos DESC) = 1),
+runs AS (SELECT run_ts, min(window_from) AS window_from FROM delivery_feed GROUP BY run_ts)
+SELECT l.delivery_id, l.delivery_ts, l.last_run_ts, CAST(count(*) AS INTEGER) AS missed_runs
+FROM last l JOIN runs r ON r.run_ts > l.last_run_ts AND r.window_from <= l.delivery_ts
+GROUP BY ALL"""
+
+ORDER_DELIVERY_RECONCILIATION_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, FACT_CTE) + """,
+line_totals AS (SELECT order_id, sum(total_sum) AS total FROM fct_product_sales GROUP BY order_id),
+per_key AS (SELECT o.order_key, arg_min_null(o.order_status, o.id) AS order_status, sum(l.total) AS sales_total, count(*) AS n
+            FROM dm_orders o LEFT JOIN line_totals l ON l.order_id = o.id GROUP BY o.order_key)
+SELECT f.order_id, p.order_status, f.sum AS delivery_sum, CAST(p.sales_total AS DECIMAL(24,2)) AS sales_total,
+       CAST(f.sum - p.sales_total AS DECIMAL(25,2)) AS difference,
+       CASE WHEN p.n IS NULL THEN 'no_order' WHEN p.sales_total IS NULL THEN 'no_lines'
+            WHEN p.sales_total = f.sum THEN 'match' ELSE 'mismatch' END AS status
+FROM fact f LEFT JOIN per_key p ON p.order_key = f.order_id"""
+
+QUARANTINE_BAD_DELIVERIES_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE) + """,
+checked AS (
+  SELECT t.*, f.first_seen IS NOT NULL AND f.first_seen <= t.run_ts AS known
+  FROM typed t LEFT JOIN first_seen f ON t.courier_id = f._id
+),
+reasons AS (
+  SELECT slice_id, page_offset, page_pos, run_ts, data,
+         CASE WHEN corrupt THEN ['corrupt'] ELSE list_sort(list_distinct(list_filter([
+           CASE WHEN order_id IS NULL THEN 'missing:order_id' END, CASE WHEN order_ts IS NULL THEN 'missing:order_ts' END,
+           CASE WHEN delivery_id IS NULL THEN 'missing:delivery_id' END, CASE WHEN courier_id IS NULL THEN 'missing:courier_id' END,
+           CASE WHEN address IS NULL THEN 'missing:address' END, CASE WHEN delivery_ts IS NULL THEN 'missing:delivery_ts' END,
+           CASE WHEN rate IS NULL THEN 'missing:rate' END, CASE WHEN sum IS NULL THEN 'missing:sum' END,
+           CASE WHEN tip_sum IS NULL THEN 'missing:tip_sum' END,
+           CASE WHEN sum < 0 THEN 'negative:sum' END, CASE WHEN tip_sum < 0 THEN 'negative:tip_sum' END,
+           CASE WHEN courier_id IS NOT NULL AND NOT known THEN 'unknown_courier' END,
+           CASE WHEN rate < 1 OR rate > 5 THEN 'rate_out_of_range' END], lambda x: x IS NOT NULL))) END AS reasons
+  FROM checked
+)
+SELECT CAST(slice_id AS BIGINT) AS slice_id, CAST(page_offset AS INTEGER) AS page_offset, CAST(page_pos AS INTEGER) AS page_pos,
+       run_ts, data, reasons
+FROM reasons WHERE len(reasons) > 0"""
+
+PAYLOAD_SCHEMA_DRIFT_SQL = _with(TYPED_RECORDS_CTE) + """,
+keyed AS (SELECT CAST(year(run_ts) AS INTEGER) AS landing_year, CAST(month(run_ts) AS INTEGER) AS landing_month,
+                 list_distinct(json_keys(j)) AS keys FROM parsed WHERE j IS NOT NULL),
+declared AS (SELECT ['order_id', 'order_ts', 'delivery_id', 'courier_id', 'address', 'delivery_ts', 'rate', 'sum', 'tip_sum'] AS d),
+marks AS (
+  SELECT landing_year, landing_month, unnest(list_filter(keys, lambda k: NOT list_contains(d, k))) AS field, 'extra' AS kind
+  FROM keyed, declared
+  UNION ALL
+  SELECT landing_year, landing_month, unnest(list_filter(d, lambda k: NOT list_contains(keys, k))) AS field, 'absent' AS kind
+  FROM keyed, declared
+)
+SELECT landing_year, landing_month, field, kind, CAST(count(*) AS BIGINT) AS records FROM marks GROUP BY ALL"""

@@ -46,6 +46,11 @@ CASES = [
     ("late_arrivals", R.LATE_ARRIVALS_SQL),
     ("key_collisions", R.KEY_COLLISIONS_SQL),
     ("run_coverage", R.RUN_COVERAGE_SQL),
+    ("courier_name_history", R.COURIER_NAME_HISTORY_SQL),
+    ("withdrawn_deliveries", R.WITHDRAWN_DELIVERIES_SQL),
+    ("order_delivery_reconciliation", R.ORDER_DELIVERY_RECONCILIATION_SQL),
+    ("quarantine_bad_deliveries", R.QUARANTINE_BAD_DELIVERIES_SQL),
+    ("payload_schema_drift", R.PAYLOAD_SCHEMA_DRIFT_SQL),
 ]
 
 
