@@ -22,18 +22,15 @@ def number_rows(df: DataFrame, order: list[str], id_col: str = "id", start: int
 
     Rows are range-partitioned on ``order`` (skipped when ``partitioned`` says the input
     already is) and sorted within partitions, so each row's index inside its partition
-    comes from ``monotonically_increasing_id``. That result is written once as a reliable
-    checkpoint (range bounds are sampled, so it must not be recomputed); the per-partition
+    comes from ``monotonically_increasing_id``. That result is written once to the checkpoint
+    folder and read back (range bounds are sampled, so it must not be recomputed); the per-partition
     row counts, one small row per partition, give each partition its offset. No step moves
     all rows into one task.
     """
     S.checkpoint_dir(df.sparkSession)
     ranged = df if partitioned else range_partitioned(df, order, num_partitions)
-    ranged = (
-        ranged.sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    ranged = S.materialize(
+        ranged.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     part = F.shiftrightunsigned(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = {row[0]: row[1] for row in ranged.groupBy(part.alias("_p")).count().collect()}

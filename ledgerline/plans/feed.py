@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline import session as S
 from ledgerline.functions import json as J
 from ledgerline.functions.timestamps import whole_seconds_text
 from ledgerline.operators.records import FEED_ORDER, PAYLOAD_FIELDS, RECORD_KEY, distinct_records, first_per_key, last_per_key
@@ -195,11 +196,11 @@ def identity_groups(typed: DataFrame, checkpoint: bool = True, max_rounds: int =
     label among its deliveries, then each delivery the smallest label among its orders;
     rounds repeat until no label changes. Each round is two joins and two aggregations on
     the edge list (a delivery's fan-out is its orders, never all pairs of a group), and
-    lineage is cut with a reliable checkpoint after every round.
+    lineage is cut after every round by writing the labels to the checkpoint folder.
     """
     edges = linked_pairs(typed)
     if checkpoint:
-        edges = edges.checkpoint()
+        edges = S.materialize(edges, "edges")
     labels = edges.select("delivery_id").distinct().withColumn("label", F.col("delivery_id"))
     for round_no in range(max_rounds):
         order_labels = edges.join(labels, "delivery_id").groupBy("order_id").agg(F.min("label").alias("label"))
@@ -207,7 +208,7 @@ def identity_groups(typed: DataFrame, checkpoint: bool = True, max_rounds: int =
             edges.join(order_labels, "order_id").groupBy("delivery_id").agg(F.min("label").alias("label"))
         )
         if checkpoint:
-            new_labels = new_labels.checkpoint()
+            new_labels = S.materialize(new_labels, "labels")
         changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "delivery_id").filter(
             F.col("label") != F.col("_old")
         )

@@ -76,3 +76,16 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", shuff
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet under the checkpoint folder and return it read back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df`` a single time
+    (an eager checkpoint of an uncached plan computes it twice), stores it compressed and
+    columnar, and gives later plans real file sizes to choose join strategies from.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name) + "/data"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -273,17 +273,17 @@ def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages:
     typed = typed_records(feed_block)
     statused = SG.with_status(typed, first_seen)
     if checkpoint:
-        statused = statused.checkpoint()
+        statused = S.materialize(statused, "statused")
     step = SG.apply_runs(state.stg_deliveries, statused, runs_idx.select("run_ts", "window_from"))
-    versions = step.versions.checkpoint() if checkpoint else step.versions
+    versions = S.materialize(step.versions, "versions") if checkpoint else step.versions
 
     _phase(spark, "fact history")
     cand, invalid = fact_candidates(versions, runs_idx, first_named, m)
     if checkpoint:
-        cand = cand.checkpoint()
+        cand = S.materialize(cand, "candidates")
     history = fact_history(cand, state.dm_deliveries, m)
     if checkpoint:
-        history = history.checkpoint()
+        history = S.materialize(history, "history")
     _phase(spark, "fact and ledger")
     fact = final_fact(history, state.dm_deliveries, dim, m)
     produced = block_ledger(history, state.dm_deliveries, state.dm_couriers, dim, C.name_history(objects), runs_idx, m)
