@@ -331,6 +331,12 @@ def load_fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).fact()
 
 
+def load_fact_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records the fact load leaves out, with each rule they break, stored as a table."""
+    inputs = Inputs(spark, data_dir)
+    return _stored(spark, D.fact_quarantine(inputs.typed(), inputs.first_seen()), "fact_quarantine")
+
+
 def join_courier_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with the dimension's courier name."""
     inputs = Inputs(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.keys import number_rows, range_partitioned
-from ledgerline.operators.records import FEED_ORDER, last_per_key, loadable
+from ledgerline.operators.records import FEED_ORDER, PAYLOAD_FIELDS, last_per_key, loadable
 
 FACT_COLUMNS = ["id", "order_id", "order_ts", "delivery_id", "courier_id", "courier_key", "address",
                 "delivery_ts", "rate", "sum", "tip_sum"]
@@ -25,6 +25,23 @@ def with_known_courier(records: DataFrame, first_seen: DataFrame) -> DataFrame:
     ).drop("_seen_id", "first_seen")
 
 
+def fact_quarantine(typed: DataFrame, first_seen: DataFrame) -> DataFrame:
+    """Records kept out of the fact, one row per broken rule: (run_ts, record key, rule).
+
+    Rules: corrupt payload, a missing field ('missing:<field>'), negative money, and a
+    courier not listed at the record's run ('unknown_courier').
+    """
+    checked = with_known_courier(typed, first_seen)
+    rules = F.when(F.col("corrupt"), F.array(F.lit("corrupt"))).otherwise(F.filter(F.array(
+        *[F.when(F.col(c).isNull(), F.lit(f"missing:{c}")) for c in PAYLOAD_FIELDS],
+        F.when(F.col("sum") < 0, F.lit("negative:sum")),
+        F.when(F.col("tip_sum") < 0, F.lit("negative:tip_sum")),
+        F.when(F.col("courier_id").isNotNull() & ~F.col("known"), F.lit("unknown_courier")),
+    ), lambda x: x.isNotNull()))
+    return checked.select("run_ts", "slice_id", "page_offset", "page_pos", "delivery_id",
+                          F.explode(rules).alias("rule"))
+
+
 def current_deliveries(typed: DataFrame, first_seen: DataFrame) -> DataFrame:
     """Per delivery_id, its last loadable record with a known courier, in feed order.
 
