@@ -431,3 +431,82 @@ marks AS (
   FROM keyed, declared
 )
 SELECT landing_year, landing_month, field, kind, CAST(count(*) AS BIGINT) AS records FROM marks GROUP BY ALL"""
+
+SOURCE_COURIERS_SQL = _with(COURIERS_CTE) + """
+SELECT CAST(page_offset + pos AS BIGINT) AS seq, _id, name FROM objects
+WHERE fetched_at = (SELECT max(fetched_at) FROM courier_pages)"""
+
+PROJECT_COURIERS_SQL = _with(COURIERS_CTE) + """
+SELECT CAST(fetch_id AS BIGINT) AS fetch_id, CAST(pos AS INTEGER) AS pos, _id, name FROM objects"""
+
+ASSIGN_SURROGATE_KEYS_SQL = _with(COURIERS_CTE) + """,
+existing AS (SELECT _id, row_number() OVER (ORDER BY _id) AS id FROM
+             (SELECT DISTINCT _id FROM objects WHERE _id IS NOT NULL AND fetched_at < TIMESTAMP '2025-01-01')),
+fresh AS (SELECT _id, (SELECT coalesce(max(id), 0) FROM existing) + row_number() OVER (ORDER BY _id) AS id FROM
+          (SELECT DISTINCT _id FROM objects WHERE _id IS NOT NULL EXCEPT SELECT _id FROM existing))
+SELECT _id, CAST(id AS INTEGER) AS id FROM existing UNION ALL SELECT _id, CAST(id AS INTEGER) FROM fresh"""
+
+HEAVY_HITTER_COURIERS_SQL = _with(TYPED_RECORDS_CTE) + """,
+per AS (SELECT courier_id, count(*) AS c FROM typed WHERE NOT corrupt AND courier_id IS NOT NULL GROUP BY courier_id),
+total AS (SELECT sum(c) AS n FROM per)
+SELECT courier_id, CAST(c AS DOUBLE) AS records_estimate, CAST(c AS DOUBLE) / CAST(n AS DOUBLE) AS share_estimate
+FROM per, total WHERE c >= 0.01 * n"""
+
+RECORD_VERSION_CHANGES_SQL = _with(TYPED_RECORDS_CTE) + """,
+ok AS (SELECT * FROM typed WHERE NOT corrupt AND delivery_id IS NOT NULL),
+versions AS (SELECT DISTINCT delivery_id, order_id, order_ts, courier_id, address, delivery_ts, rate, sum, tip_sum FROM ok),
+counts AS (
+  SELECT delivery_id, count(*) AS versions,
+         count(DISTINCT coalesce(CAST(order_id AS VARCHAR), '~')) AS n_order_id,
+         count(DISTINCT coalesce(CAST(order_ts AS VARCHAR), '~')) AS n_order_ts,
+         count(DISTINCT coalesce(CAST(courier_id AS VARCHAR), '~')) AS n_courier_id,
+         count(DISTINCT coalesce(CAST(address AS VARCHAR), '~')) AS n_address,
+         count(DISTINCT coalesce(CAST(delivery_ts AS VARCHAR), '~')) AS n_delivery_ts,
+         count(DISTINCT coalesce(CAST(rate AS VARCHAR), '~')) AS n_rate,
+         count(DISTINCT coalesce(CAST(sum AS VARCHAR), '~')) AS n_sum,
+         count(DISTINCT coalesce(CAST(tip_sum AS VARCHAR), '~')) AS n_tip_sum
+  FROM versions GROUP BY delivery_id HAVING count(*) > 1
+),
+runs AS (SELECT delivery_id, min(run_ts) AS first_run_ts, max(run_ts) AS last_run_ts FROM ok GROUP BY delivery_id)
+SELECT c.delivery_id, CAST(c.versions AS INTEGER) AS versions,
+       list_filter(['address', 'courier_id', 'delivery_ts', 'order_id', 'order_ts', 'rate', 'sum', 'tip_sum'], lambda f:
+         (f = 'address' AND n_address > 1) OR (f = 'courier_id' AND n_courier_id > 1) OR (f = 'delivery_ts' AND n_delivery_ts > 1)
+         OR (f = 'order_id' AND n_order_id > 1) OR (f = 'order_ts' AND n_order_ts > 1) OR (f = 'rate' AND n_rate > 1)
+         OR (f = 'sum' AND n_sum > 1) OR (f = 'tip_sum' AND n_tip_sum > 1)) AS changed_fields,
+       r.first_run_ts, r.last_run_ts
+FROM counts c JOIN runs r USING (delivery_id)"""
+
+TIP_SHARE_BY_BAND_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, FACT_CTE) + f""",
+rows AS (SELECT settlement_year, settlement_month, CAST({_BAND} AS INTEGER) AS band,
+                CAST(tips AS DECIMAL(10,2)) AS tips, CAST(total AS DECIMAL(10,2)) AS total FROM groups)
+SELECT settlement_year, settlement_month, band, CAST(count(*) AS INTEGER) AS couriers,
+       CAST(sum(tips) AS DECIMAL(20,2)) AS tips_sum, CAST(sum(total) AS DECIMAL(20,2)) AS orders_sum,
+       CASE WHEN sum(total) <> 0 THEN CAST(sum(tips) AS DOUBLE) / CAST(sum(total) AS DOUBLE) END AS tip_share
+FROM rows GROUP BY ALL"""
+
+# Staged deliveries after every run's upserts (no window delete).
+STAGED_DELIVERIES_CTE = """
+stageable AS (
+  SELECT t.* FROM typed t JOIN first_seen f ON t.courier_id = f._id AND f.first_seen <= t.run_ts
+  WHERE NOT t.corrupt AND t.delivery_id IS NOT NULL
+),
+staged AS (
+  SELECT s.*, min(run_ts) OVER (PARTITION BY delivery_id) AS first_run FROM stageable s
+  QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY run_ts DESC, slice_id DESC, page_offset DESC, page_pos DESC) = 1
+)"""
+
+UPSERT_STG_DELIVERIES_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, STAGED_DELIVERIES_CTE) + """
+SELECT CAST(row_number() OVER (ORDER BY first_run, delivery_id) AS INTEGER) AS id, delivery_id, data FROM staged"""
+
+CHECK_NOT_NULL_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, STAGED_DELIVERIES_CTE) + """,
+fields AS (SELECT delivery_id, unnest([
+  CASE WHEN order_id IS NULL THEN 'not_null:order_id' END, CASE WHEN order_ts IS NULL THEN 'not_null:order_ts' END,
+  CASE WHEN delivery_id IS NULL THEN 'not_null:delivery_id' END, CASE WHEN courier_id IS NULL THEN 'not_null:courier_id' END,
+  CASE WHEN address IS NULL THEN 'not_null:address' END, CASE WHEN delivery_ts IS NULL THEN 'not_null:delivery_ts' END,
+  CASE WHEN rate IS NULL THEN 'not_null:rate' END, CASE WHEN sum IS NULL THEN 'not_null:sum' END,
+  CASE WHEN tip_sum IS NULL THEN 'not_null:tip_sum' END]) AS rule FROM staged),
+last_objects AS (SELECT _id, arg_max(name, (fetched_at, page_offset, pos)) AS name, count(*) AS n FROM (
+  SELECT _id, fetched_at, page_offset, pos, coalesce(name, chr(0)) AS name FROM objects WHERE _id IS NOT NULL) GROUP BY _id)
+SELECT 'deliveries' AS "table", rule, delivery_id AS key FROM fields WHERE rule IS NOT NULL
+UNION ALL
+SELECT 'couriers', 'not_null:name', _id FROM last_objects WHERE name = chr(0)"""

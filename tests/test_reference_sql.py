@@ -51,6 +51,14 @@ CASES = [
     ("order_delivery_reconciliation", R.ORDER_DELIVERY_RECONCILIATION_SQL),
     ("quarantine_bad_deliveries", R.QUARANTINE_BAD_DELIVERIES_SQL),
     ("payload_schema_drift", R.PAYLOAD_SCHEMA_DRIFT_SQL),
+    ("source_couriers", R.SOURCE_COURIERS_SQL),
+    ("project_couriers", R.PROJECT_COURIERS_SQL),
+    ("assign_surrogate_keys", R.ASSIGN_SURROGATE_KEYS_SQL),
+    ("heavy_hitter_couriers", R.HEAVY_HITTER_COURIERS_SQL),
+    ("record_version_changes", R.RECORD_VERSION_CHANGES_SQL),
+    ("tip_share_by_band", R.TIP_SHARE_BY_BAND_SQL),
+    ("upsert_stg_deliveries", R.UPSERT_STG_DELIVERIES_SQL),
+    ("check_not_null", R.CHECK_NOT_NULL_SQL),
 ]
 
 
