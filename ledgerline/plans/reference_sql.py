@@ -50,7 +50,8 @@ typed AS (
          CASE WHEN json_type(j, '$.rate') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
               THEN try_cast(json_extract_string(j, '$.rate') AS INTEGER) END AS rate,
          CASE WHEN abs(raw_sum) < 1e12 THEN CAST(raw_sum AS DECIMAL(14,2)) END AS sum,
-         CASE WHEN abs(raw_tip_sum) < 1e12 THEN CAST(raw_tip_sum AS DECIMAL(14,2)) END AS tip_sum
+         CASE WHEN abs(raw_tip_sum) < 1e12 THEN CAST(raw_tip_sum AS DECIMAL(14,2)) END AS tip_sum,
+         raw_sum, raw_tip_sum
   FROM texts
 )"""
 
@@ -510,3 +511,89 @@ last_objects AS (SELECT _id, arg_max(name, (fetched_at, page_offset, pos)) AS na
 SELECT 'deliveries' AS "table", rule, delivery_id AS key FROM fields WHERE rule IS NOT NULL
 UNION ALL
 SELECT 'couriers', 'not_null:name', _id FROM last_objects WHERE name = chr(0)"""
+
+INCREMENTAL_LEDGER_REFRESH_SQL = COURIER_LEDGER_SQL
+
+WRITE_TABLE_SQL = LOAD_FACT_DELIVERIES_SQL
+
+JSON_GET_TEXT_SQL = _with(TYPED_RECORDS_CTE) + """
+SELECT CAST(slice_id AS BIGINT) AS slice_id, CAST(page_offset AS INTEGER) AS page_offset, CAST(page_pos AS INTEGER) AS page_pos,
+       json_extract_string(j, '$.delivery_ts') AS delivery_ts_text
+FROM parsed"""
+
+PARSE_TIMESTAMP_SQL = _with(TYPED_RECORDS_CTE) + f"""
+SELECT CAST(slice_id AS BIGINT) AS slice_id, CAST(page_offset AS INTEGER) AS page_offset, CAST(page_pos AS INTEGER) AS page_pos,
+       order_ts_text, {_ts('order_ts_text')} AS order_ts, delivery_ts_text, {_ts('delivery_ts_text')} AS delivery_ts
+FROM texts"""
+
+ORDERED_PAGE_SQL = _with(TYPED_RECORDS_CTE) + """,
+per_run AS (SELECT * FROM typed WHERE delivery_ts IS NOT NULL AND delivery_id IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY run_ts, delivery_id ORDER BY slice_id DESC, page_offset DESC, page_pos DESC) = 1),
+ranked AS (SELECT run_ts, row_number() OVER (PARTITION BY run_ts ORDER BY delivery_ts, delivery_id) - 1 AS rank, delivery_id, delivery_ts
+           FROM per_run)
+SELECT run_ts, CAST(rank AS INTEGER) AS rank, delivery_id, delivery_ts FROM ranked WHERE rank BETWEEN 50 AND 99"""
+
+SETTLEMENT_REFRESH_SQL = """
+WITH lines AS (
+  SELECT s.order_id, o.restaurant_id, r.restaurant_name, t.date AS settlement_date, t.ts,
+         s.total_sum, s.bonus_payment, s.bonus_grant
+  FROM fct_product_sales s JOIN dm_orders o ON s.order_id = o.id JOIN dm_restaurants r ON o.restaurant_id = r.id
+  JOIN dm_timestamps t ON o.timestamp_id = t.id
+  WHERE o.order_status = 'CLOSED' AND t.ts < TIMESTAMP '2026-01-01'
+),
+report AS (
+  SELECT restaurant_id, settlement_date, restaurant_name, greatest(date_trunc('month', min(ts)), TIMESTAMP '2024-01-01') AS first_refresh,
+         count(DISTINCT order_id) AS n, sum(total_sum) AS total, sum(bonus_payment) AS paid, sum(bonus_grant) AS granted
+  FROM lines GROUP BY restaurant_id, settlement_date, restaurant_name
+)
+SELECT CAST(row_number() OVER (ORDER BY first_refresh, settlement_date NULLS FIRST, restaurant_id) AS INTEGER) AS id,
+       CAST(restaurant_id AS BIGINT) AS restaurant_id, settlement_date, restaurant_name, CAST(n AS INTEGER) AS orders_count,
+       CAST(total AS DECIMAL(14,2)) AS orders_total_sum, CAST(paid AS DECIMAL(14,2)) AS orders_bonus_payment_sum,
+       CAST(granted AS DECIMAL(14,2)) AS orders_bonus_granted_sum, CAST(total * 0.25 AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(total - total * 0.25 - paid AS DECIMAL(14,2)) AS restaurant_reward_sum
+FROM report"""
+
+SLICE_REQUESTS_SQL = """
+SELECT CAST(slice_id AS BIGINT) AS slice_id, run_ts, CAST(count(*) AS BIGINT) AS records, CAST(count(*) // 50 + 1 AS BIGINT) AS requests
+FROM (SELECT DISTINCT ON (slice_id, page_offset, page_pos) * FROM delivery_feed) GROUP BY slice_id, run_ts"""
+
+UNKNOWN_COURIER_RECORDS_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE) + """
+SELECT CAST(t.slice_id AS BIGINT) AS slice_id, CAST(t.page_offset AS INTEGER) AS page_offset, CAST(t.page_pos AS INTEGER) AS page_pos,
+       t.run_ts, t.delivery_id, t.courier_id
+FROM typed t LEFT JOIN first_seen f ON t.courier_id = f._id
+WHERE NOT t.corrupt AND t.courier_id IS NOT NULL AND (f.first_seen IS NULL OR f.first_seen > t.run_ts)"""
+
+SOURCE_COURIERS_UNPARSEABLE_SQL = """
+SELECT CAST(fetch_id AS BIGINT) AS fetch_id, fetched_at, CAST(page_offset AS INTEGER) AS page_offset, 'unparseable_body' AS reason
+FROM courier_pages WHERE NOT json_valid(body) OR json_type(body::JSON) <> 'ARRAY'"""
+
+DIM_COURIERS_QUARANTINE_SQL = _with(COURIERS_CTE) + """
+SELECT 'couriers' AS "table", 'not_null:name' AS rule, _id AS key FROM objects WHERE _id IS NOT NULL
+GROUP BY _id HAVING count(name) = 0"""
+
+CHECK_RANGES_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, STAGED_DELIVERIES_CTE) + """
+SELECT 'deliveries' AS "table", 'non_negative:sum' AS rule, delivery_id AS key FROM staged WHERE sum < 0
+UNION ALL SELECT 'deliveries', 'non_negative:tip_sum', delivery_id FROM staged WHERE tip_sum < 0
+UNION ALL SELECT 'bonus_ranks', 'non_negative:bonus_percent', CAST(id AS VARCHAR) FROM bonus_ranks WHERE bonus_percent < 0
+UNION ALL SELECT 'bonus_ranks', 'non_negative:min_payment_threshold', CAST(id AS VARCHAR) FROM bonus_ranks
+          WHERE min_payment_threshold < 0"""
+
+CHECK_NUMERIC_FIT_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, STAGED_DELIVERIES_CTE, FACT_CTE) + f"""
+SELECT 'deliveries' AS "table", 'fit:sum' AS rule, delivery_id AS key FROM staged WHERE abs(raw_sum) >= 1e12
+UNION ALL SELECT 'deliveries', 'fit:tip_sum', delivery_id FROM staged WHERE abs(raw_tip_sum) >= 1e12
+UNION ALL SELECT 'ledger', 'fit:orders_total_sum', concat_ws('/', courier_key, settlement_year, settlement_month) FROM groups
+          WHERE abs(total) >= 1e8
+UNION ALL SELECT 'ledger', 'fit:courier_order_sum', concat_ws('/', courier_key, settlement_year, settlement_month) FROM groups
+          WHERE abs(total) >= 1e8
+UNION ALL SELECT 'ledger', 'fit:order_processing_fee', concat_ws('/', courier_key, settlement_year, settlement_month) FROM groups
+          WHERE abs(total * 0.25) >= 1e8
+UNION ALL SELECT 'ledger', 'fit:courier_tips_sum', concat_ws('/', courier_key, settlement_year, settlement_month) FROM groups
+          WHERE abs(tips) >= 1e8
+UNION ALL SELECT 'ledger', 'fit:courier_reward_sum', concat_ws('/', courier_key, settlement_year, settlement_month) FROM groups
+          WHERE abs({_REWARD}) >= 1e8"""
+
+CHECK_FOREIGN_KEY_FULL_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, FACT_CTE) + """
+SELECT 'dm_deliveries' AS "table", 'fk:courier_id' AS rule, order_id AS key FROM fact f
+WHERE courier_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim d WHERE d.id = f.courier_id)
+UNION ALL
+""" + CHECK_FOREIGN_KEY_SQL

@@ -59,6 +59,19 @@ CASES = [
     ("tip_share_by_band", R.TIP_SHARE_BY_BAND_SQL),
     ("upsert_stg_deliveries", R.UPSERT_STG_DELIVERIES_SQL),
     ("check_not_null", R.CHECK_NOT_NULL_SQL),
+    ("incremental_ledger_refresh", R.INCREMENTAL_LEDGER_REFRESH_SQL),
+    ("write_fact_table", R.WRITE_TABLE_SQL),
+    ("json_get_text", R.JSON_GET_TEXT_SQL),
+    ("parse_timestamp", R.PARSE_TIMESTAMP_SQL),
+    ("ordered_page", R.ORDERED_PAGE_SQL),
+    ("settlement_refresh", R.SETTLEMENT_REFRESH_SQL),
+    ("slice_requests", R.SLICE_REQUESTS_SQL),
+    ("unknown_courier_records", R.UNKNOWN_COURIER_RECORDS_SQL),
+    ("source_couriers_unparseable", R.SOURCE_COURIERS_UNPARSEABLE_SQL),
+    ("dim_couriers_quarantine", R.DIM_COURIERS_QUARANTINE_SQL),
+    ("check_ranges", R.CHECK_RANGES_SQL),
+    ("check_numeric_fit", R.CHECK_NUMERIC_FIT_SQL),
+    ("check_foreign_key", R.CHECK_FOREIGN_KEY_FULL_SQL),
 ]
 
 
