@@ -109,3 +109,46 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, sf0001):
 def test_flow_load_counts_equal_standalone_counts(spark, sf0001):
     assert_same(spark_rows(jobs.courier_flow_load_counts(spark, sf0001)), spark_rows(jobs.load_counts(spark, sf0001)),
                 "load counts")
+
+
+def test_approx_distinct_orders_within_five_percent(spark, sf001):
+    est = {r.settlement_date: r.orders_estimate for r in jobs.approx_distinct_orders_by_day(spark, sf001).collect()}
+    lines = jobs.Inputs(spark, sf001).lines()
+    exact = {r.settlement_date: r.n for r in lines.groupBy("settlement_date").agg(F.count_distinct("order_id").alias("n")).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_approx_quantiles_within_tolerance(spark, sf001):
+    import math
+
+    from ledgerline.functions.timestamps import minutes_between
+    from ledgerline.plans import ledger as L
+
+    got = {(r.restaurant_id, r.settlement_year, r.settlement_month): r for r in
+           jobs.approx_delivery_time_quantiles(spark, sf001).collect()}
+    inputs = jobs.Inputs(spark, sf001)
+    fact = L.with_period(inputs.fact()).withColumn("minutes", minutes_between(F.col("order_ts"), F.col("delivery_ts")))
+    orders = inputs.table("dm_orders").select("order_key", "restaurant_id")
+    rows = fact.join(orders, fact["order_id"] == orders["order_key"]).select(
+        "restaurant_id", "settlement_year", "settlement_month", "minutes").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[0], r[1], r[2]), []).append(r[3])
+    assert set(groups) == set(got)
+    for key, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        assert got[key].deliveries == n
+        for p, col in ((0.5, "median_minutes"), (0.9, "p90_minutes")):
+            exact = vals[math.ceil(p * n) - 1]
+            assert abs(got[key][col] - exact) <= max(0.05 * abs(exact), 0.5)
+
+
+def test_heavy_hitters_include_every_one_percent_courier(spark, sf001):
+    typed = jobs.Inputs(spark, sf001).typed().filter(~F.col("corrupt") & F.col("courier_id").isNotNull())
+    counts = {r.courier_id: r["count"] for r in typed.groupBy("courier_id").count().collect()}
+    n = sum(counts.values())
+    got = {r.courier_id for r in jobs.heavy_hitter_couriers(spark, sf001).collect()}
+    assert {c for c, k in counts.items() if k >= 0.01 * n} <= got
+    assert not {c for c, k in counts.items() if k < 0.005 * n} & got
