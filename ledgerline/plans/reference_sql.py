@@ -597,3 +597,26 @@ SELECT 'dm_deliveries' AS "table", 'fk:courier_id' AS rule, order_id AS key FROM
 WHERE courier_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim d WHERE d.id = f.courier_id)
 UNION ALL
 """ + CHECK_FOREIGN_KEY_SQL
+
+
+def _inputs_before(sql: str, ts: str) -> str:
+    """The same statement over feed runs and courier fetches before ``ts`` only."""
+    return (sql.replace("FROM delivery_feed", f"FROM (SELECT * FROM delivery_feed WHERE run_ts < TIMESTAMP '{ts}')")
+            .replace("FROM courier_pages", f"FROM (SELECT * FROM courier_pages WHERE fetched_at < TIMESTAMP '{ts}')"))
+
+
+_LEDGER_COLS = ("courier_id, courier_key, courier_name, settlement_year, settlement_month, orders_count, orders_total_sum, "
+                "rate_avg, order_processing_fee, courier_order_sum, courier_tips_sum, courier_reward_sum")
+
+UPSERT_COURIER_LEDGER_SQL = f"""
+WITH earlier AS ({_inputs_before(COURIER_LEDGER_SQL, '2025-07-01')}),
+fresh AS ({COURIER_LEDGER_SQL}),
+stored AS (SELECT row_number() OVER (ORDER BY courier_key, settlement_year, settlement_month) AS id, * FROM earlier),
+matched AS (SELECT s.id, f.* FROM fresh f JOIN stored s USING (courier_key, settlement_year, settlement_month)),
+added AS (SELECT (SELECT coalesce(max(id), 0) FROM stored)
+                 + row_number() OVER (ORDER BY f.courier_key, f.settlement_year, f.settlement_month) AS id, f.*
+          FROM fresh f ANTI JOIN stored s USING (courier_key, settlement_year, settlement_month)),
+kept AS (SELECT s.* FROM stored s ANTI JOIN fresh f USING (courier_key, settlement_year, settlement_month))
+SELECT CAST(id AS INTEGER) AS id, {_LEDGER_COLS} FROM matched
+UNION ALL SELECT CAST(id AS INTEGER), {_LEDGER_COLS} FROM added
+UNION ALL SELECT CAST(id AS INTEGER), {_LEDGER_COLS} FROM kept"""

@@ -72,6 +72,7 @@ CASES = [
     ("check_ranges", R.CHECK_RANGES_SQL),
     ("check_numeric_fit", R.CHECK_NUMERIC_FIT_SQL),
     ("check_foreign_key", R.CHECK_FOREIGN_KEY_FULL_SQL),
+    ("upsert_courier_ledger", R.UPSERT_COURIER_LEDGER_SQL),
 ]
 
 
