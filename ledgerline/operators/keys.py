@@ -40,9 +40,11 @@ def number_rows(df: DataFrame, order: list[str], id_col: str = "id", start: int
         running += counts[p]
     if not offsets:
         return ranged.drop("_mid").withColumn(id_col, F.lit(None).cast("int"))
-    offset_map = F.create_map(*[x for p in sorted(offsets) for x in (F.lit(p), F.lit(offsets[p]))])
-    numbered = ranged.withColumn(id_col, (offset_map[part] + local + F.lit(int(start))).cast("int"))
-    return numbered.drop("_mid")
+    # One row per partition: bounded by the partition count, so it is broadcast.
+    offset_table = df.sparkSession.createDataFrame(sorted(offsets.items()), "_p long, _offset long")
+    numbered = ranged.withColumn("_p", part).join(F.broadcast(offset_table), "_p").withColumn(
+        id_col, (F.col("_offset") + local + F.lit(int(start))).cast("int"))
+    return numbered.drop("_mid", "_p", "_offset")
 
 
 def max_id(df: DataFrame, id_col: str = "id") -> int:

@@ -69,10 +69,11 @@ def resolve_courier(df: DataFrame, dim: DataFrame, key_col: str = "courier_id")
 def build_fact(deliveries: DataFrame, dim: DataFrame) -> DataFrame:
     """Delivery fact from current deliveries: one row per order, courier resolved, ids 1..n by order_id.
 
-    Deliveries are range-partitioned on order_id once: the per-order choice (a window on
-    order_id) and the id numbering (ascending order_id) both reuse that partitioning.
+    The courier is resolved first; then deliveries are range-partitioned on order_id once,
+    and the per-order choice (a window on order_id) and the id numbering (ascending
+    order_id) both reuse that partitioning, with no join in between to reshuffle it.
     """
-    ranged = range_partitioned(deliveries, ["order_id"])
-    per_order = resolve_courier(one_per_order(ranged), dim)
+    ranged = range_partitioned(resolve_courier(deliveries, dim), ["order_id"])
+    per_order = one_per_order(ranged)
     fact = number_rows(per_order, ["order_id"], partitioned=True)
     return fact.select(*[F.col(c) for c in FACT_COLUMNS]).withColumn("id", F.col("id").cast("int"))

@@ -92,8 +92,8 @@ current_deliveries AS (
   QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY run_ts DESC, slice_id DESC, page_offset DESC, page_pos DESC) = 1
 ),
 per_order AS (
-  SELECT * FROM current_deliveries
-  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY delivery_ts DESC, delivery_id DESC) = 1
+  SELECT c.* FROM current_deliveries c WHERE c.courier_id IN (SELECT _id FROM dim)
+  QUALIFY row_number() OVER (PARTITION BY c.order_id ORDER BY c.delivery_ts DESC, c.delivery_id DESC) = 1
 ),
 fact AS (
   SELECT CAST(row_number() OVER (ORDER BY p.order_id) AS INTEGER) AS id, p.order_id, p.order_ts, p.delivery_id,
