@@ -33,7 +33,13 @@ def number_rows(df: DataFrame, order: list[str], id_col: str = "id", start: int
         ranged.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     part = F.shiftrightunsigned(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    counts = {row[0]: row[1] for row in ranged.groupBy(part.alias("_p")).count().collect()}
+    key = F.struct(*[F.col(c) for c in order])
+    stats = ranged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"), F.min(key).alias("_lo"),
+                                                 F.max(key).alias("_hi")).collect()
+    if partitioned and not _ordered(stats):
+        # The input was not range-partitioned on ``order`` after all: number it properly.
+        return number_rows(df, order, id_col, start, num_partitions)
+    counts = {row["_p"]: row["_n"] for row in stats}
     offsets, running = {}, 0
     for p in sorted(counts):
         offsets[p] = running
@@ -47,6 +53,15 @@ def number_rows(df: DataFrame, order: list[str], id_col: str = "id", start: int
     return numbered.drop("_mid", "_p", "_offset")
 
 
+def _ordered(stats) -> bool:
+    """True when partitions, taken in index order, hold ascending, non-overlapping key ranges."""
+    rows = sorted(stats, key=lambda r: r["_p"])
+    try:
+        return all(tuple(a["_hi"]) < tuple(b["_lo"]) for a, b in zip(rows, rows[1:]))
+    except TypeError:
+        return False
+
+
 def max_id(df: DataFrame, id_col: str = "id") -> int:
     """Largest id of a table (0 when empty); one scalar reaches the driver."""
     value = df.agg(F.max(id_col)).first()[0]

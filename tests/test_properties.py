@@ -152,3 +152,9 @@ def test_heavy_hitters_include_every_one_percent_courier(spark, sf001):
     got = {r.courier_id for r in jobs.heavy_hitter_couriers(spark, sf001).collect()}
     assert {c for c, k in counts.items() if k >= 0.01 * n} <= got
     assert not {c for c, k in counts.items() if k < 0.005 * n} & got
+
+
+def test_numbering_falls_back_when_input_is_not_range_partitioned(spark):
+    keys = spark.range(0, 500).selectExpr("cast(id * 7 % 500 as string) as k").repartition(5, "k")
+    got = {r.k: r.id for r in number_rows(keys, ["k"], partitioned=True).collect()}
+    assert [got[k] for k in sorted(got)] == list(range(1, 501))
