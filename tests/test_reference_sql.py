@@ -1,9 +1,12 @@
 """Each query against an independently written DuckDB statement of what it returns."""
 
+import os
+
 import pytest
 
 from ledgerline import jobs
 from ledgerline.plans import reference_sql as R
+from tests.conftest import data_root
 from tests.helpers import assert_same, duck_rows, spark_rows
 
 CASES = [
@@ -76,11 +79,13 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
-    cols, expected = duck_rows(sf001, sql)
-    got = spark_rows(getattr(jobs, name)(spark, sf001), cols)
-    assert_same(got, expected, name)
+def test_matches_reference_sql(spark, folder, name, sql):
+    data_dir = os.path.join(data_root(), folder)
+    cols, expected = duck_rows(data_dir, sql)
+    got = spark_rows(getattr(jobs, name)(spark, data_dir), cols)
+    assert_same(got, expected, f"{name} on {folder}")
 
 
 def test_foreign_keys_match_reference_sql(spark, sf001):
