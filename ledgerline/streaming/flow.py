@@ -263,6 +263,9 @@ def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages:
     last_rt = runs_idx.agg(F.max("run_ts")).first()[0]
     visible = pages.filter(F.col("fetched_at") <= F.lit(last_rt))
     objects = C.land_objects(visible)
+    if checkpoint:
+        # Decoded once per block; five steps below read the courier objects.
+        objects = S.materialize(objects, "courier_objects")
     first_seen = C.courier_first_seen(objects)
     first_named = C.courier_first_named(objects)
 
