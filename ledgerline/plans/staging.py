@@ -138,14 +138,15 @@ def run_counts(feed_block: DataFrame, statused: DataFrame, step: StagingStep, ru
         F.count_if(F.col("status") == SKIPPED).alias("skipped"),
     )
     v = step.versions
-    deleted = v.filter(F.col("deleted_at").isNotNull()).groupBy(F.col("deleted_at").alias("run_ts")).agg(
-        F.count(F.lit(1)).alias("deleted"))
-    ups = v.filter(F.col("u").isNotNull()).groupBy(F.col("u").alias("run_ts")).agg(
-        F.count(F.lit(1)).alias("upserted"), F.count_if("inserted").alias("inserted"))
-    out = (
-        runs.select("run_ts")
-        .join(landed, "run_ts", "left").join(rec, "run_ts", "left").join(deleted, "run_ts", "left").join(ups, "run_ts", "left")
-    )
+    # Deletes and upserts as one event list, counted in a single aggregation.
+    events = v.filter(F.col("deleted_at").isNotNull()).select(
+        F.col("deleted_at").alias("run_ts"), F.lit(True).alias("_del"), F.lit(False).alias("_ins")
+    ).unionByName(v.filter(F.col("u").isNotNull()).select(F.col("u").alias("run_ts"), F.lit(False).alias("_del"),
+                                                           F.col("inserted").alias("_ins")))
+    changes = events.groupBy("run_ts").agg(F.count_if(F.col("_del")).alias("deleted"),
+                                           F.count_if(~F.col("_del")).alias("upserted"),
+                                           F.count_if(F.col("_ins")).alias("inserted"))
+    out = runs.select("run_ts").join(landed, "run_ts", "left").join(rec, "run_ts", "left").join(changes, "run_ts", "left")
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
