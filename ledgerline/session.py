@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,14 +55,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique sub-folder of the checkpoint folder for a job's written tables."""
-    base = checkpoint_dir(spark)
-    if "://" in base:
-        import uuid
+    """A new, unique sub-folder of the checkpoint folder for a job's written tables.
 
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    Only its name is made here: whoever writes to it creates it in the shared store.
+    """
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerline", shuffle_partitions: int | None = None) -> SparkSession:
@@ -78,7 +75,7 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", shuff
     return configure(builder.getOrCreate())
 
 
-def materialize(df, name: str = "stage"):
+def materialize(df, name: str = "stage", compression: str = "snappy"):
     """Write ``df`` once as Parquet under the checkpoint folder and return it read back.
 
     This cuts the lineage like a reliable checkpoint, but computes ``df`` a single time
@@ -87,5 +84,5 @@ def materialize(df, name: str = "stage"):
     """
     spark = df.sparkSession
     path = work_dir(spark, name) + "/data"
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
