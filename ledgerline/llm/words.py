@@ -41,19 +41,35 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
+def _bounds(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inside = np.zeros(len(values) + 2, np.int8)
+    inside[1:-1] = values != 0
+    edges = np.diff(inside)
+    return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+
+
 def word_values(text: str | None) -> np.ndarray:
     """The value of each word of the text, in order."""
     values = VALUES[np.frombuffer((text or "").encode(), np.uint8)]
     _POWERS.reach(len(values) + 1)
-    inside = np.zeros(len(values) + 2, np.int8)
-    inside[1:-1] = values != 0
-    edges = np.diff(inside)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    starts, ends = _bounds(values)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _POWERS.up[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _POWERS.down[starts])
 
 
+def word_classes(text: str | None, classes: int, ending: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, a class given by its last bytes, and whether it ends a sentence."""
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    values = VALUES[data]
+    starts, ends = _bounds(values)
+    total = np.zeros(len(ends), np.uint64)
+    for k in range(ending):
+        place = ends - 1 - k
+        total += np.where(place >= starts, values[np.maximum(place, 0)] if len(values) else 0, 0).astype(np.uint64) * FACTORS[k]
+    return (mix(total) % np.uint64(classes)).astype(np.int64), np.isin(data[ends - 1], np.frombuffer(b".!?", np.uint8)) if len(ends) else np.zeros(0, bool)
+
+
 def shingles(text: str | None, size: int = 5) -> np.ndarray:
     """Sorted distinct values of all ``size`` words in a row; a shorter text is one sequence."""
     words = word_values(text)
