@@ -51,9 +51,9 @@ def measure(docs: DataFrame) -> DataFrame:
             .withColumn("n_repeat_words", covered).drop("places"))
 
 
-def judge(measured: DataFrame) -> DataFrame:
-    """Add ``base_failed``, the rates, and ``kept``: whether all rules accept the document."""
-    rated = measured.selectExpr(
+def judge(docs: DataFrame) -> DataFrame:
+    """Measure ``docs`` and add ``base_failed``, the rates, and ``kept``: whether all rules accept the document."""
+    rated = materialize(measure(docs), "quality-counts").selectExpr(
         "*", "n_words < 50 or 100 * n_repeat_words > 50 * n_words as base_failed",
         "n_symbols / greatest(n_words, 1L) as symbol_rate", "n_dup_lines / greatest(n_lines, 1L) as duplicate_line_rate",
         "n_repeat_words / greatest(n_words, 1L) as repeat_rate", "word_chars / greatest(n_words, 1L) as word_length")
@@ -77,5 +77,5 @@ def judge(measured: DataFrame) -> DataFrame:
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts of every document and the verdict of the fixed and adaptive rules."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return judge(materialize(measure(docs), "quality-counts")).select(
+    return judge(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
