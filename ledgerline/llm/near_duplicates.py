@@ -34,11 +34,11 @@ from ledgerline.operators.components import connected_components
 from ledgerline.session import materialize
 
 #: Shingles a task holds before it hands them on.
-HELD = 3_000_000
+HELD = 2_000_000
 #: Sets of one prefix tree; larger groups are split.
 BLOCK = 2000
 #: Frequent shingles that the global order puts last; any order gives the same links.
-FREQUENT = 100_000
+FREQUENT = 1_000_000
 EXCHANGED = "bucket int, part long, sizes binary, codes binary, doc_ids binary, keys binary"
 
 
@@ -140,7 +140,7 @@ def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for batch in batches:
             codes, times = np.unique(np.concatenate([np.frombuffer(x, np.int64) for x in batch.column(0).to_pylist()] or [np.zeros(0, np.int64)]),
                                      return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes[times > 3]), pa.array(times[times > 3])], ["code", "times"])
+            yield pa.RecordBatch.from_arrays([pa.array(codes[times > 1]), pa.array(times[times > 1])], ["code", "times"])
 
     top = (sets.select("codes").mapInArrow(count, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
            .orderBy(F.desc("times"), "code").limit(FREQUENT).toPandas().sort_values("code"))
