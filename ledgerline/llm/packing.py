@@ -74,14 +74,16 @@ def pack(encoded: DataFrame, length: int = LENGTH, window: int = WINDOW) -> Data
     offsets = (parts.join(sources.select("source", "queue"), "source")
                .withColumn("ahead", F.coalesce(F.sum("n").over(ahead), F.lit(0))).drop("n").join(queues, "queue"))
 
-    def share(count: str, tokens: str) -> str:  # whole part of count * tokens / windows
-        return f"({count} * ({tokens} div windows) + ({count} * ({tokens} % windows)) div windows)"
+    size = length * window
+
+    def share(count: str, tokens: str) -> str:  # what is due of so many tokens after count windows
+        return f"(cast(least({count} * {size}L, total) as decimal(19, 0)) * cast({tokens} as decimal(19, 0)) div total)"
 
     def sent(count: str) -> str:  # tokens of the queue in the windows before this one
         return f"({share(count, '(below + tokens)')} - {share(count, 'below')})"
 
     def window_of(position: str) -> str:  # last window that starts at or before the position
-        near = f"bigint({position} / tokens * windows)"
+        near = f"bigint({position} / tokens * total / {size})"
         return (f"array_max(filter(sequence(greatest({near} - 3, 0L), least({near} + 3, windows - 1)), "
                 f"w -> {sent('w')} <= {position}))")
 
