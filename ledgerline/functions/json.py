@@ -51,12 +51,15 @@ def string(value: Column, name: str) -> Column:
 
 def integer(value: Column, name: str) -> Column:
     """A JSON integer or text holding one; anything else is null."""
-    return F.try_variant_get(value, f"$.{name}", "int")
+    kind = F.schema_of_variant(field(value, name))
+    own = text(value, name)
+    return F.when((kind == "BIGINT") | (kind == "STRING") & F.regexp_like(own, F.lit(r"^\s*[+-]?\d+\s*$")), own.try_cast("int"))
 
 
 def wide_decimal(value: Column, name: str) -> Column:
     """A JSON number or numeric text as an unrounded wide decimal."""
-    return F.try_variant_get(value, f"$.{name}", WIDE_DECIMAL)
+    amount = F.try_variant_get(value, f"$.{name}", WIDE_DECIMAL)
+    return F.when(F.schema_of_variant(field(value, name)) != "BOOLEAN", amount)
 
 
 def to_text(value: Column) -> Column:

@@ -13,7 +13,7 @@ def normalize_text(value: str | None) -> str | None:
     """NFC, trimmed, inner white space collapsed to one space, full Unicode lower case."""
     if value is None:
         return None
-    return " ".join(unicodedata.normalize("NFC", value).split()).lower()
+    return unicodedata.normalize("NFC", " ".join(unicodedata.normalize("NFC", value).split()).lower())
 
 
 def _make_udf():
@@ -22,7 +22,7 @@ def _make_udf():
     def normalize(values: pd.Series) -> pd.Series:
         import unicodedata as ud
 
-        return values.map(lambda v: " ".join(ud.normalize("NFC", v).split()).lower(), na_action="ignore")
+        return values.map(lambda v: ud.normalize("NFC", " ".join(ud.normalize("NFC", v).split()).lower()), na_action="ignore")
 
     return F.pandas_udf(normalize, "string")
 

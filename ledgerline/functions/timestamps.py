@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted text: date, 'T' or a space, time, an optional fraction of up to six digits,
 # then an optional 'Z' or +HH:MM / -HH:MM offset that is ignored (wall clock kept).
-ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_ntz(text: Column) -> Column:

@@ -761,7 +761,7 @@ def _ledger_rows(inputs: Inputs) -> DataFrame:
                     F.col("_total").alias("courier_order_sum"), M.fee(F.col("_total")).alias("order_processing_fee"),
                     F.col("_tips").alias("courier_tips_sum"), M.reward(F.col("_total"), band).alias("courier_reward_sum"),
                     M.mean_rating(F.col("_rate_sum"), F.col("_rate_n")).alias("rate_avg"),
-                    F.concat_ws("/", "courier_key", "settlement_year", "settlement_month").alias("_lkey"))
+                    "_rate_sum", "_rate_n", F.concat_ws("/", "courier_key", "settlement_year", "settlement_month").alias("_lkey"))
 
 
 LEDGER_MONEY_COLUMNS = ["orders_total_sum", "order_processing_fee", "courier_order_sum", "courier_tips_sum", "courier_reward_sum"]
@@ -774,10 +774,12 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = Q.non_negative(inputs.table("bonus_ranks"), "bonus_ranks", ["bonus_percent", "min_payment_threshold"], F.col("id"))
     led = _ledger_rows(inputs)
     k = F.col("_lkey")
+    # A mean that rounds to more than 5.00 may not fit the ledger's column, so sums are compared.
+    rate_outside = (F.col("_rate_sum") < 0) | (1000 * F.col("_rate_sum") >= 5005 * F.col("_rate_n"))
     ledger = Q.union_all([
         Q.violations(led, "ledger", "range:settlement_year", F.col("settlement_year") < 2000, k),
         Q.violations(led, "ledger", "range:settlement_month", ~F.col("settlement_month").between(1, 12), k),
-        Q.violations(led, "ledger", "range:rate_avg", ~F.col("rate_avg").between(0, 5), k),
+        Q.violations(led, "ledger", "range:rate_avg", rate_outside, k),
         Q.non_negative(led, "ledger", ["orders_count", *LEDGER_MONEY_COLUMNS], k),
     ])
     return Q.union_all([deliveries, ranks, ledger])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline import session as S
 from ledgerline.functions import json as J
 from ledgerline.functions.timestamps import whole_seconds_text
+from ledgerline.operators.components import connected_components
 from ledgerline.operators.records import FEED_ORDER, PAYLOAD_FIELDS, RECORD_KEY, distinct_records, first_per_key, last_per_key
 
 PAGE_SIZE = 50
@@ -189,34 +190,16 @@ def key_collisions(typed: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(typed: DataFrame, checkpoint: bool = True, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the delivery-order graph by iterated min-label propagation.
+def identity_groups(typed: DataFrame) -> DataFrame:
+    """Connected components of the delivery-order graph, named after their least delivery.
 
-    Every delivery starts with its own id as label. A round sends each order the smallest
-    label among its deliveries, then each delivery the smallest label among its orders;
-    rounds repeat until no label changes. Each round is two joins and two aggregations on
-    the edge list (a delivery's fan-out is its orders, never all pairs of a group), and
-    lineage is cut after every round by writing the labels to the checkpoint folder.
+    Deliveries and orders are nodes of one graph; a leading digit keeps their ids apart and
+    sorts deliveries first.
     """
-    edges = linked_pairs(typed)
-    if checkpoint:
-        edges = S.materialize(edges, "edges")
-    labels = edges.select("delivery_id").distinct().withColumn("label", F.col("delivery_id"))
-    for round_no in range(max_rounds):
-        order_labels = edges.join(labels, "delivery_id").groupBy("order_id").agg(F.min("label").alias("label"))
-        new_labels = (
-            edges.join(order_labels, "order_id").groupBy("delivery_id").agg(F.min("label").alias("label"))
-        )
-        if checkpoint:
-            new_labels = S.materialize(new_labels, "labels")
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "delivery_id").filter(
-            F.col("label") != F.col("_old")
-        )
-        labels = new_labels
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("identity groups did not converge")
+    edges = S.materialize(linked_pairs(typed), "edges")
+    nodes = connected_components(edges.select(F.concat(F.lit("0"), "delivery_id").alias("a"), F.concat(F.lit("1"), "order_id").alias("b")))
+    labels = nodes.filter(F.startswith("node", F.lit("0"))).select(
+        F.expr("substring(node, 2)").alias("delivery_id"), F.expr("substring(component, 2)").alias("label"))
     order_groups = edges.join(labels, "delivery_id").select("order_id", "label").distinct()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("deliveries")).join(
         order_groups.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("orders")), "label"

@@ -216,7 +216,9 @@ def block_ledger(history: DataFrame, prior_fact: DataFrame | None, prior_dim: Da
     if prior_fact is not None:
         untouched = L.with_period(prior_fact.join(touched_orders, "order_id", "left_anti").select(
             "order_id", *VALUE_FIELDS, F.lit(0).alias("a"), F.lit(m).alias("b")))
-        touched_keys = versions.select(*L.LEDGER_KEY)
+        # A touched order may have left its group: that group's totals change as well.
+        left = L.with_period(prior_fact.join(touched_orders, "order_id", "left_semi").select("order_id", *VALUE_FIELDS))
+        touched_keys = versions.select(*L.LEDGER_KEY).unionByName(left.select(*L.LEDGER_KEY))
         if prior_dim is not None:
             renamed = dim.join(prior_dim.select("_id", F.col("name").alias("_old_name")), "_id", "inner").filter(
                 ~F.col("name").eqNullSafe(F.col("_old_name"))).select(F.col("_id").alias("courier_key"))
