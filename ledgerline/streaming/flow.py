@@ -14,13 +14,21 @@ whole fact (never deleted). ``apply_block`` does this for a block of runs at onc
   alive at that run and the courier's name at that run.
 
 All of it is joins, windows partitioned by delivery or order, and aggregations.
+
+``run_batch`` decides which runs a block holds. Each stored version knows what had landed
+for every run and courier fetch it covers. When rows arrive late, or the rest of a run
+follows its first part, the flow returns to the last version before them and applies all
+runs from there, so the stored tables never depend on the order in which files landed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import session as S
@@ -35,9 +43,11 @@ from ledgerline.plans.runs import first_run_at_or_after, indexed_runs
 from ledgerline.sources.tables import write_table
 
 TABLES = ("stg_couriers", "stg_deliveries", "dm_couriers", "dm_deliveries", "dm_courier_ledger", "quarantine",
-          "load_counts", "progress")
+          "load_counts", "applied")
 VALUE_FIELDS = ["delivery_id", "order_ts", "courier_key", "address", "delivery_ts", "rate", "sum", "tip_sum"]
 
+COMMIT = "version int, base int, last_run timestamp_ntz, folder string"
+
 
 @dataclass
 class State:
@@ -50,13 +60,29 @@ class State:
     dm_courier_ledger: DataFrame | None = None
     quarantine: DataFrame | None = None
     load_counts: DataFrame | None = None
-    progress: DataFrame | None = None
+    applied: DataFrame | None = None
 
 
 def _union(a: DataFrame | None, b: DataFrame) -> DataFrame:
     return b if a is None else a.unionByName(b)
 
 
+def _at(time: dt.datetime) -> Column:
+    """A zoneless timestamp literal, whatever the machine's own zone."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def landed(feed: DataFrame, pages: DataFrame) -> DataFrame:
+    """What has landed for each run and each courier fetch: row count and a digest of the rows."""
+
+    def summary(rows: DataFrame, kind: str, time: str) -> DataFrame:
+        content = F.xxhash64(*rows.columns).cast("decimal(20,0)")
+        return (rows.where(F.col(time).isNotNull()).groupBy(F.lit(kind).alias("kind"), F.col(time).alias("at"))
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum(content).alias("digest")))
+
+    return summary(feed, "run", "run_ts").unionByName(summary(pages, "couriers", "fetched_at"))
+
+
 def stage_couriers_by_fetch(objects: DataFrame) -> DataFrame:
     """Staged couriers after applying fetches in order: (id, _id, data, first_seen).
 
@@ -249,21 +275,15 @@ def _phase(spark: SparkSession, name: str) -> None:
 
 
 def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages: DataFrame, checkpoint: bool = True) -> State:
-    """Apply every run of ``feed_block`` (runs after those already applied) to ``state``."""
+    """Apply every run of ``feed_block``, all later than those in ``state``; without runs, ``state`` itself."""
     _phase(spark, "runs")
-    runs = feed_runs(feed_block)
-    if state.progress is not None:
-        done = state.progress.agg(F.max("run_ts")).first()[0]
-        if done is not None:
-            feed_block = feed_block.filter(F.col("run_ts") > F.lit(done))
-            runs = runs.filter(F.col("run_ts") > F.lit(done))
-    runs_idx = indexed_runs(runs)
+    runs_idx = indexed_runs(feed_runs(feed_block))
     m = runs_idx.count()
     if m == 0:
         return state
     _phase(spark, "couriers")
     last_rt = runs_idx.agg(F.max("run_ts")).first()[0]
-    visible = pages.filter(F.col("fetched_at") <= F.lit(last_rt))
+    visible = pages.filter(F.col("fetched_at") <= _at(last_rt))
     objects = C.land_objects(visible)
     if checkpoint:
         # Decoded once per block; five steps below read the courier objects.
@@ -302,61 +322,82 @@ def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages:
         F.concat_ws("/", *[F.col(c).cast("string") for c in ("slice_id", "page_offset", "page_pos")]).alias("key"))
     quarantine = _union(state.quarantine, staging_quarantine.unionByName(invalid))
     counts = _union(state.load_counts, SG.run_counts(feed_block, statused, step, runs_idx))
-    progress = _union(state.progress, runs_idx.select("run_ts", "window_from"))
+    applied = landed(feed_block, visible)
+    if state.applied is not None:
+        applied = state.applied.unionByName(applied.join(state.applied, ["kind", "at"], "left_anti"))
     return State(stg_couriers=stg_couriers, dm_couriers=dim, stg_deliveries=step.staged, dm_deliveries=fact,
-                 dm_courier_ledger=ledger, quarantine=quarantine, load_counts=counts, progress=progress)
+                 dm_courier_ledger=ledger, quarantine=quarantine, load_counts=counts, applied=applied)
 
 
-def save(spark: SparkSession, state: State, warehouse: str, version: int) -> State:
-    """Write every layer to ``{warehouse}/v{version}/{table}`` and return the state read back.
+def commits(spark: SparkSession, warehouse: str) -> dict[int, Row]:
+    """The stored versions, one small row per applied block; none for a new warehouse."""
+    try:
+        rows = spark.read.schema(COMMIT).parquet(f"{warehouse.rstrip('/')}/commits").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
+    return {row.version: row for row in rows}
 
-    Each block writes a new version folder; the previous one is only read, never
-    overwritten. The version number is recorded last, so a crash leaves the old version current.
+
+def save(spark: SparkSession, state: State, warehouse: str, version: int, base: int) -> State:
+    """Store every layer as ``version``, which continues ``base``, and return the state read back.
+
+    Each attempt writes to a folder of its own, recorded last. A crash at any point leaves
+    the previous version current and nothing in the way of the next attempt.
     """
-    base = f"{warehouse.rstrip('/')}/v{version:06d}"
-    out = {}
+    warehouse, folder = warehouse.rstrip("/"), f"v{version:06d}-{uuid.uuid4().hex}"
     for name in TABLES:
-        df = getattr(state, name)
-        if df is None:
-            out[name] = None
-            continue
         _phase(spark, f"write {name}")
-        write_table(df, f"{base}/{name}")
-        out[name] = spark.read.parquet(f"{base}/{name}")
-    spark.createDataFrame([(version,)], "committed int").write.parquet(f"{warehouse.rstrip('/')}/_versions/version={version}")
-    return State(**out)
+        write_table(getattr(state, name), f"{warehouse}/{folder}/{name}")
+    stored = _read(spark, f"{warehouse}/{folder}")
+    last_run = stored.applied.where("kind = 'run'").agg(F.max("at")).first()[0]
+    commit = spark.createDataFrame([(version, base, last_run, folder)], COMMIT)
+    write_table(commit.coalesce(1), f"{warehouse}/commits", mode="append")
+    return stored
+
+
+def _read(spark: SparkSession, folder: str) -> State:
+    return State(**{name: spark.read.parquet(f"{folder}/{name}") for name in TABLES})
 
 
 def load(spark: SparkSession, warehouse: str) -> tuple[State, int]:
     """The current stored state and its version (an empty state and 0 for a new warehouse)."""
-    import os
-
-    marker = f"{warehouse.rstrip('/')}/_versions"
-    if "://" not in marker and not os.path.exists(marker):
-        return State(), 0
-    version = spark.read.parquet(marker).agg(F.max("version")).first()[0]
-    if version is None:
+    done = commits(spark, warehouse)
+    if not done:
         return State(), 0
-    base = f"{warehouse.rstrip('/')}/v{version:06d}"
-    out = {}
-    for name in TABLES:
-        path = f"{base}/{name}"
-        out[name] = spark.read.parquet(path) if ("://" in path or os.path.exists(path)) else None
-    return State(**out), version
+    version = max(done)
+    return _read(spark, f"{warehouse.rstrip('/')}/{done[version].folder}"), version
 
 
-def run_batch(spark: SparkSession, feed: DataFrame, pages: DataFrame, warehouse: str) -> State:
-    """Apply every landed run not yet applied, as one block, and store the result.
+def run_batch(spark: SparkSession, feed: DataFrame, pages: DataFrame, warehouse: str,
+              since: dt.datetime | None = None, until: dt.datetime | None = None) -> State:
+    """Bring the stored tables up to date with everything that has landed.
 
-    Running it again finds no new run and changes nothing.
+    ``feed`` and ``pages`` hold all landed rows. Runs that are new, late or changed are found
+    by comparing them with what the current version covers; with no such run nothing is
+    written. ``since`` limits that comparison to runs from then on, and ``until`` leaves
+    new runs after it for a later call.
     """
     S.configure(spark)
     S.checkpoint_dir(spark)
+    done = commits(spark, warehouse)
     state, version = load(spark, warehouse)
-    new_state = apply_block(spark, state, feed, pages)
-    if new_state is state:
+    if until is not None:
+        feed = feed.where(F.col("run_ts") <= _at(max(until, done[version].last_run) if version else until))
+    changes = landed(feed if since is None else feed.where(F.col("run_ts") >= _at(since)), pages)
+    if version:
+        changes = changes.join(state.applied, ["kind", "at", "rows", "digest"], "left_anti").where(
+            (F.col("kind") == "run") | (F.col("at") <= _at(done[version].last_run)))
+    first = changes.agg(F.min("at")).first()[0]
+    if first is None:
         return state
-    return save(spark, new_state, warehouse, version + 1)
+    base = version
+    while base and done[base].last_run >= first:
+        base = done[base].base
+    before = _read(spark, f"{warehouse.rstrip('/')}/{done[base].folder}") if base else State()
+    after = apply_block(spark, before, feed.where(F.col("run_ts") > _at(done[base].last_run)) if base else feed, pages)
+    return state if after is before else save(spark, after, warehouse, version + 1, base)
 
 
 def ledger_output(state: State) -> DataFrame:

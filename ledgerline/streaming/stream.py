@@ -1,30 +1,30 @@
 """Streaming form of the courier flow: landed feed files applied block by block.
 
-The feed is read with Structured Streaming from a landing folder. Each micro-batch is
-handed to ``flow.apply_block`` inside ``foreachBatch``; the stored tables and their
-progress record live in the warehouse folder, the stream's own offsets in its
-checkpoint folder. A micro-batch replayed after a failure finds its runs already in the
-progress record and changes nothing, so every run is applied exactly once.
+The feed is read with Structured Streaming from a landing folder. Each micro-batch says
+which runs got new rows; ``flow.run_batch`` then brings the stored tables up to date with
+the landed files up to the latest of them. A run may thus be spread over files and
+micro-batches or land late, and a micro-batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline import session as S
 from ledgerline.streaming import flow
 
 
-def apply_micro_batch(pages: DataFrame, warehouse: str):
-    """A ``foreachBatch`` function applying each micro-batch's runs to the stored tables."""
+def apply_micro_batch(landing: str, pages: DataFrame, warehouse: str):
+    """A ``foreachBatch`` function applying the runs of each micro-batch to the stored tables."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state, version = flow.load(spark, warehouse)
-        new_state = flow.apply_block(spark, state, batch, pages)
-        if new_state is not state:
-            flow.save(spark, new_state, warehouse, version + 1)
+        since, until = batch.agg(F.min("run_ts"), F.max("run_ts")).first()
+        if since is not None:
+            feed = spark.read.schema(schemas.DELIVERY_FEED).parquet(landing)
+            flow.run_batch(spark, feed, pages, warehouse, since, until)
 
     return apply
 
@@ -33,9 +33,8 @@ def run_stream(spark: SparkSession, landing: str, pages: DataFrame, warehouse: s
                files_per_trigger: int = 1) -> flow.State:
     """Consume every file of ``landing`` (oldest first) and return the stored state.
 
-    Files must each hold whole runs and arrive in run order. The query runs with an
-    available-now trigger: it processes what has landed and stops; a later call resumes
-    from ``checkpoint``.
+    The query runs with an available-now trigger: it processes what has landed and stops;
+    a later call resumes from ``checkpoint``.
     """
     S.configure(spark)
     S.checkpoint_dir(spark)
@@ -45,7 +44,7 @@ def run_stream(spark: SparkSession, landing: str, pages: DataFrame, warehouse: s
         .parquet(landing)
     )
     query = (
-        feed.writeStream.foreachBatch(apply_micro_batch(pages, warehouse))
+        feed.writeStream.foreachBatch(apply_micro_batch(landing, pages, warehouse))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
