@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tokenizing import MEMORY, PIECES, SEPARATORS, Encoder, tokenizer_path
+from ledgerline.llm.tokenizing import MEMORY, SEPARATORS, Encoder, pieces, tokenizer_path
 
 SCHEMA = "doc_id long, n_bytes long, n_tokens long, prefix_steps binary"
 
@@ -107,7 +107,7 @@ class PrefixCounter(dict):
             return b""
         special = next((token for token in self.encoder.added if token in text), None)
         if special is None and not SEPARATORS(text):
-            return b"".join(map(self.__getitem__, PIECES(text)))
+            return b"".join(map(self.__getitem__, pieces(text)))
         if special is None:
             return _steps([len(ids) // self.encoder.dtype.itemsize for ids in
                            self.encoder.encode(text[:end] for end in range(1, len(text) + 1))])
@@ -118,7 +118,7 @@ class PrefixCounter(dict):
         return ordinary.tobytes() + _steps([complete - int(ordinary.sum())]) + self.steps(after)
 
     def _ordinary(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, PIECES(text)))
+        return b"".join(map(self.__getitem__, pieces(text)))
 
 
 def _steps(counts: list[int]) -> bytes:

@@ -11,20 +11,27 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
 #: White space, then signs, then letters and digits: every piece ends where a byte-level
-#: tokenizer's own words end.
-PIECES = re.compile(r"\s*(?:[^\w\s]|_)*[^\W_]*").findall
+#: tokenizer's own words end. The first pattern is the quicker one, for texts without "_".
+_PIECES = re.compile(r"\s*[^\w\s]*\w*").findall
+_PIECES_WITH_UNDERSCORES = re.compile(r"\s*(?:[^\w\s]|_)*[^\W_]*").findall
 #: White space to Python but not to the tokenizer; texts with these are encoded whole.
 SEPARATORS = re.compile("[\x1c-\x1f]").search
 #: Distinct pieces remembered per task (about 200 bytes each).
 MEMORY = 400_000
 
 
+def pieces(text: str) -> list[str]:
+    """Parts of a text that a byte-level tokenizer encodes apart from each other."""
+    return _PIECES_WITH_UNDERSCORES(text) if "_" in text else _PIECES(text)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -70,14 +77,14 @@ class Encoder(dict):
     def words(self, text: str) -> list[str]:
         """The tokenizer's own words of a text, in its byte alphabet."""
         if self.alphabet and (text.isalpha() or text[:1] == " " and text[1:].isalpha()):
-            return [self.units(text)]
+            return [text.replace(" ", self.alphabet[32]) if text.isascii() else self.units(text)]
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= MEMORY:
             self.clear()
         merge = self.tokenizer.model.tokenize
-        ids = self[piece] = np.array([token.id for word in self.words(piece) for token in merge(word)], self.dtype).tobytes()
+        ids = self[piece] = array(self.dtype.char, [token.id for word in self.words(piece) for token in merge(word)]).tobytes()
         return ids
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -86,7 +93,7 @@ class Encoder(dict):
             if not text:
                 yield b""
             elif self.plain(text):
-                yield b"".join(map(self.__getitem__, PIECES(text)))
+                yield b"".join(map(self.__getitem__, pieces(text)))
             else:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
                 yield np.array(ids, self.dtype).tobytes()
