@@ -63,11 +63,12 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = _processor(model)
         for batch in batches:
-            doc_ids, numbers, texts, ids = batch.columns
-            ids = ids.to_pylist()
-            same = [processor.decode(own) == text for own, text in zip(ids, texts.to_pylist())]
-            yield pa.RecordBatch.from_arrays([doc_ids, numbers, pa.array([len(x) for x in ids], pa.int64()), pa.array(same)],
-                                             ["doc_id", "chunk", "n_pieces", "same"])
+            for start in range(0, batch.num_rows, 128):
+                doc_ids, numbers, texts, ids = batch.slice(start, 128).columns
+                ids = ids.to_pylist()
+                same = [processor.decode(own) == text for own, text in zip(ids, texts.to_pylist())]
+                yield pa.RecordBatch.from_arrays([doc_ids, numbers, pa.array([len(x) for x in ids], pa.int64()), pa.array(same)],
+                                                 ["doc_id", "chunk", "n_pieces", "same"])
 
     return encoded.mapInArrow(join, "doc_id long, chunk int, n_pieces long, same boolean")
 
