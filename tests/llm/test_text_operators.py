@@ -175,6 +175,13 @@ def test_licence_notices_are_found(spark, docs):
     assert {doc_id: x for doc_id, x in found.items() if x} == {900: ["mit"], 901: ["reserved"]}
 
 
+def test_notices_of_other_families_are_unknown(spark, docs):
+    texts = {900: "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", 901: "Released under the ISC License.",
+             902: "Released under the Foobar License.", 903: "She has a license to drive."}  # the third licence is made up for the test
+    found = licences.find_licences(docs.select("doc_id", "text").union(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert {row.doc_id: row.licences for row in found.collect() if row.licences} == {900: ["mpl"], 901: ["isc"], 902: ["unknown"]}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(empty).count() == 0
