@@ -4,8 +4,10 @@ Every document gets counts (words, their characters, symbols, repeated lines, wo
 repeated passages). Two fixed rules reject what is too short or mostly repetition. The other
 limits adapt: a quantile sketch of each rate is kept per language and source, the sketches
 are merged into one per language for sources with few documents, and a document fails when
-a rate lies far outside the middle half of its own group. Clean documents thus stay, whatever is
-usual in their language, and a group without outliers loses nothing.
+a rate lies far above the lower half of its own group. Clean documents thus stay, whatever is
+usual in their language, and a group without outliers loses nothing. The spread is taken between the
+lower quartile and the median, which junk in up to half of a group leaves among the clean rates, and
+no source's limit exceeds that of its language, so a source full of junk doesn't set its own.
 
 Only sketches and one row of limits per group are shuffled, so a source with a third of all
 documents costs no more than others.
@@ -23,12 +25,12 @@ from ledgerline.session import materialize
 
 SPACE = r"[\\x20\\x09-\\x0D]"
 WORD = r"[^\\x20\\x09-\\x0D]"
-#: Rates judged by adaptive limits, with the least distance from the upper quartile that counts.
+#: Rates judged by adaptive limits, with the least distance from the median that counts.
 RATES = {"symbol_rate": 0.1, "duplicate_line_rate": 0.5, "repeat_rate": 0.4, "word_length": 3.0}
 #: Documents a language and source needs for limits of its own.
 ENOUGH = 200
-#: Interquartile ranges above the upper quartile from which a rate is an outlier.
-FENCE = 4.0
+#: Distances from lower quartile to median, above the median, from which a rate is an outlier.
+FENCE = 9.0
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -62,10 +64,13 @@ def judge(docs: DataFrame) -> DataFrame:
     sketches = materialize(sketches, "quality-sketches")
     by_language = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(rate).alias(f"all_{rate}") for rate in RATES])
 
+    def fence(sketch: str, slack: float) -> str:
+        low, middle = (f"kll_sketch_get_quantile_double({sketch}, double({q}))" for q in (0.25, 0.5))
+        return f"{middle} + greatest({FENCE} * ({middle} - {low}), {slack})"
+
     def limit(rate: str, slack: float) -> str:
-        sketch = f"if(n >= {ENOUGH}, {rate}, all_{rate})"
-        low, high = (f"kll_sketch_get_quantile_double({sketch}, double({q}))" for q in (0.25, 0.75))
-        return f"{high} + greatest({FENCE} * ({high} - {low}), {slack}) as max_{rate}"
+        of_language = fence(f"all_{rate}", slack)
+        return f"if(n >= {ENOUGH}, least({fence(rate, slack)}, {of_language}), {of_language}) as max_{rate}"
 
     limits = (sketches.alias("s").join(by_language.alias("l"), F.expr("s.lang <=> l.lang"))
               .selectExpr("s.lang as of_lang", "s.source as of_source", *[limit(rate, slack) for rate, slack in RATES.items()]))

@@ -93,6 +93,17 @@ def test_quality_counts_and_outliers(docs, texts):
         assert row.kept == (not row.base_failed)
 
 
+def test_sources_full_of_junk_do_not_set_their_own_limit(spark):
+    chance = np.random.default_rng(7)
+    rows = []
+    for source, junk in (("clean", 0.0), ("some", 0.3), ("most", 0.6)):
+        for k in range(250):
+            mark = "###" if k < 250 * junk else ""  # junk made up for the test
+            rows.append((len(rows), " ".join(f"w{x}{mark}" for x in chance.permutation(1000)[:60]), "en", source, 0.5))
+    for row in quality.judge(spark.createDataFrame(rows, SCHEMA)).collect():
+        assert row.kept == (row.n_symbols == 0)
+
+
 def test_near_duplicates_equal_comparing_all_pairs(docs, texts):
     sets = []
     for text in texts:
