@@ -1,13 +1,13 @@
 """A hidden Markov language model over words, trained on all training documents.
 
-A hidden state, such as a language or a kind of text, holds for a sentence and may change
-after it. In a state, a word is drawn in two steps: its ending (a class from a fixed
+A hidden state, such as a language or a part of speech, stands behind each word and may change
+with the next. In a state, a word is drawn in two steps: its ending (a class from a fixed
 number of them) by the state, then the word among those with this ending by its frequency
 in the corpus, with one unit for words never seen. So what the states learn has a bounded
 size, while the word counts grow with the corpus and stay distributed.
 
 Baum-Welch training sums expected counts over all partitions in each round; a scaled forward
-recursion over the sentences gives the exact likelihood of a text.
+recursion over the words gives the exact likelihood of a text.
 
 Counts of rare words meet their documents in hashed buckets, packed; the most frequent
 words, at most ``FREQUENT``, are sent to every task instead, so none makes a bucket large.
@@ -36,7 +36,6 @@ CLASSES = 4096
 FREQUENT = 100_000
 #: Words a task holds at once.
 HELD = 1_500_000
-STOP = 1 << 15
 
 
 def _buckets(docs: DataFrame) -> int:
@@ -70,7 +69,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts, words in _held(batches):
             codes, first, times = np.unique(np.concatenate(words), return_index=True, return_counts=True)
-            classes = np.concatenate([word_classes(text, CLASSES)[0] for text in texts])[first].astype(np.uint16)
+            classes = np.concatenate([word_classes(text, CLASSES) for text in texts])[first].astype(np.uint16)
             ends = np.searchsorted(_bucket(codes, buckets), np.arange(buckets + 1))
             yield pa.RecordBatch.from_pydict({"bucket": pa.array(range(buckets), pa.int32()), **{
                 name: pa.array([x[ends[k]:ends[k + 1]].tobytes() for k in range(buckets)], pa.binary())
@@ -173,18 +172,15 @@ def known_words(docs: DataFrame, counts: DataFrame) -> DataFrame:
     return met.groupBy("part").applyInPandas(gather, "doc_id long, n_words long, n_known long, log_counts double")
 
 
-def sentences(docs: DataFrame) -> DataFrame:
-    """Stored classes of each document's words and its end; the high bit ends a sentence."""
+def class_sequences(docs: DataFrame) -> DataFrame:
+    """Stored classes of each document's words and its end."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                classes, stops = word_classes(text.as_py(), CLASSES)
-                rows.append(np.append(classes + STOP * stops, CLASSES).astype(np.uint16).tobytes())
+            rows = [np.append(word_classes(text.as_py(), CLASSES), CLASSES).astype(np.uint16).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(rows, pa.binary())], ["doc_id", "held_out", "classes"])
 
-    return materialize(docs.select("doc_id", "held_out", "text").mapInArrow(read, "doc_id long, held_out boolean, classes binary"), "sentences")
+    return materialize(docs.select("doc_id", "held_out", "text").mapInArrow(read, "doc_id long, held_out boolean, classes binary"), "class-sequences")
 
 
 class Model:
@@ -200,39 +196,38 @@ class Model:
 
     def run(self, texts: list[np.ndarray], learn: bool) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """Natural log likelihood of each text and, if asked, the expected counts."""
-        tokens = np.concatenate(texts)
         sizes = np.array([len(x) for x in texts])
-        begins = np.cumsum(sizes) - sizes
-        first = np.append(True, tokens[:-1] >= STOP)
-        first[begins] = True
-        starts, tokens = np.flatnonzero(first), tokens & (STOP - 1)
-        logs = np.add.reduceat(np.log(self.emit.T)[tokens], starts)
-        peak = logs.max(1)
-        emitted = np.exp(logs - peak[:, None])
-        at = np.searchsorted(starts, begins)
-        lengths = np.diff(np.append(at, len(starts)))
-        order = np.argsort(-lengths, kind="stable")
-        at, lengths = at[order], lengths[order]
-        forward, scale = np.empty_like(emitted), np.empty(len(starts))
-        for t in range(lengths[0]):
-            here = at[:np.searchsorted(-lengths, -t, "left")] + t  # texts with more than t sentences
-            step = (self.start if t == 0 else forward[here - 1] @ self.change) * emitted[here]
-            scale[here] = step.sum(1)
-            forward[here] = step / scale[here, None]
-        likelihood = np.empty(len(texts))
-        likelihood[order] = np.add.reduceat(np.log(scale) + peak, np.sort(at))[np.argsort(np.argsort(at))]
+        order = np.argsort(-sizes, kind="stable")
+        # Tokens lie by their place in the text, then from the longest text to the shortest: each step is one slice.
+        alive = len(texts) - np.cumsum(np.bincount(sizes))[:-1]
+        begins = np.append(0, np.cumsum(alive))
+        places = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        tokens = np.empty(len(places), np.int64)
+        tokens[begins[places] + np.repeat(np.argsort(order), sizes)] = np.concatenate(texts)
+        del places
+        emitted = np.ascontiguousarray(self.emit.T)[tokens]
+        forward, scale = np.empty_like(emitted), np.empty(len(tokens))
+        ones, likelihood = np.ones(STATES), np.zeros(len(texts))
+        for t, count in enumerate(alive):
+            here = slice(begins[t], begins[t] + count)
+            step = (forward[begins[t - 1]:begins[t - 1] + count] @ self.change if t else self.start) * emitted[here]
+            scale[here] = total = step @ ones
+            np.divide(step, total[:, None], out=forward[here])
+            likelihood[order[:count]] += np.log(total)
         if not learn:
             return likelihood, ()
-        backward, change = np.ones_like(emitted), np.zeros((STATES, STATES))
-        for t in range(lengths[0] - 1, 0, -1):
-            here = at[:np.searchsorted(-lengths, -t, "left")] + t
-            after = emitted[here] * backward[here] / scale[here, None]
-            change += self.change * (forward[here - 1].T @ after)
-            backward[here - 1] = after @ self.change.T
-        state = forward * backward
-        weights = np.repeat(state, np.diff(np.append(starts, len(tokens))), axis=0)
-        emit = np.array([np.bincount(tokens, weights[:, k], CLASSES + 1) for k in range(STATES)])
-        return likelihood, (state[at].sum(0), change, emit)
+        # From here on, ``forward`` turns into the chance of each state at each token.
+        change, backward = np.zeros((STATES, STATES)), np.ones((len(texts), STATES))
+        for t in range(len(alive) - 1, 0, -1):
+            count, before = alive[t], begins[t - 1]
+            here = slice(begins[t], begins[t] + count)
+            after = emitted[here] * backward[:count] / scale[here, None]
+            forward[here] *= backward[:count]
+            change += forward[before:before + count].T @ after
+            backward[:count] = after @ self.change.T
+        forward[:len(texts)] *= backward
+        emit = np.array([np.bincount(tokens, forward[:, k], CLASSES + 1) for k in range(STATES)])
+        return likelihood, (forward[:len(texts)].sum(0), self.change * change, emit)
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[np.ndarray]]]:
@@ -246,7 +241,7 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[np.ndarray]]]
 
 
 def train(texts: DataFrame, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over stored ``sentences``; each round reads all of them."""
+    """Baum-Welch over stored ``class_sequences``; each round reads all of them."""
     model, shapes = Model.guess(), ((STATES,), (STATES, STATES), (STATES, CLASSES + 1))
     ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
     for _ in range(rounds):
@@ -273,14 +268,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = count_words(docs.where("not held_out"))
     totals, ends = class_totals(counts), docs.where("not held_out").count()
     train_tokens, distinct = int(totals[0].sum()) + ends, int(totals[1].sum()) + (ends > 0)
-    texts = sentences(docs)
+    texts = class_sequences(docs)
     model = spark.sparkContext.broadcast(train(texts.where("not held_out")))
     within = np.append(np.log10(totals.sum(0) + 1.0), 0)
 
     def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, some in _texts(batch):
-                logs = model.value.run(some, False)[0] / np.log(10) - [within[x & (STOP - 1)].sum() for x in some]
+                logs = model.value.run(some, False)[0] / np.log(10) - [within[x].sum() for x in some]
                 yield pa.RecordBatch.from_arrays([*[batch.column(k).slice(start, end - start) for k in (0, 1)], pa.array(logs)], ["doc_id", "held_out", "log_classes"])
 
     scored = texts.mapInArrow(likelihood, "doc_id long, held_out boolean, log_classes double").dropDuplicates(["doc_id"])

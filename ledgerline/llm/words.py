@@ -58,16 +58,15 @@ def word_values(text: str | None) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * _POWERS.down[starts])
 
 
-def word_classes(text: str | None, classes: int, ending: int = 4) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, a class given by its last bytes, and whether it ends a sentence."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
-    values = VALUES[data]
+def word_classes(text: str | None, classes: int, ending: int = 4) -> np.ndarray:
+    """For each word, a class given by its last bytes."""
+    values = VALUES[np.frombuffer((text or "").encode(), np.uint8)]
     starts, ends = _bounds(values)
     total = np.zeros(len(ends), np.uint64)
     for k in range(ending):
         place = ends - 1 - k
         total += np.where(place >= starts, values[np.maximum(place, 0)] if len(values) else 0, 0).astype(np.uint64) * FACTORS[k]
-    return (mix(total) % np.uint64(classes)).astype(np.int64), np.isin(data[ends - 1], np.frombuffer(b".!?", np.uint8)) if len(ends) else np.zeros(0, bool)
+    return (mix(total) % np.uint64(classes)).astype(np.int64)
 
 
 def shingles(text: str | None, size: int = 5) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Every operator on small made-up rows against a plain version of what it computes."""
 
+import itertools
 import math
 import os
 import re
@@ -119,15 +120,24 @@ def test_near_duplicates_equal_comparing_all_pairs(docs, texts):
     assert [(row.n_shingles, row.component_id) for row in rows] == [(len(x), c) for x, c in zip(sets, component)]
 
 
-def test_forward_recursion_equals_summing_over_all_state_paths():
+def test_recursions_equal_summing_over_all_state_paths():
     model = markov.Model.guess()
-    text = np.array([3, 7 + markov.STOP, 5, 9 + markov.STOP, markov.CLASSES])
-    parts = [[3, 7], [5, 9], [markov.CLASSES]]
-    emitted = [np.prod([model.emit[:, token] for token in part], axis=0) for part in parts]
-    total = sum(model.start[a] * emitted[0][a] * model.change[a, b] * emitted[1][b] * model.change[b, c] * emitted[2][c]
-                for a in range(markov.STATES) for b in range(markov.STATES) for c in range(markov.STATES))
-    other = np.array([1, markov.CLASSES])
-    assert model.run([other, text], False)[0][1] == pytest.approx(math.log(total))
+    text, other = np.array([3, 7, 5, markov.CLASSES]), np.array([1, markov.CLASSES])
+    likelihoods, start, change = [], np.zeros(markov.STATES), np.zeros((markov.STATES, markov.STATES))
+    for tokens in (other, text):
+        chances = {}
+        for path in itertools.product(range(markov.STATES), repeat=len(tokens)):
+            chances[path] = model.start[path[0]] * math.prod(model.emit[k, x] for k, x in zip(path, tokens)) * math.prod(model.change[a, b] for a, b in zip(path, path[1:]))
+        likelihoods.append(math.log(sum(chances.values())))
+        for path, chance in chances.items():
+            start[path[0]] += chance / math.exp(likelihoods[-1])
+            for a, b in zip(path, path[1:]):
+                change[a, b] += chance / math.exp(likelihoods[-1])
+    found, counts = model.run([other, text], True)
+    assert found == pytest.approx(likelihoods)
+    assert counts[0] == pytest.approx(start) and counts[1] == pytest.approx(change)
+    assert counts[2].sum() == pytest.approx(6)
+    assert model.run([text[[1, 0, 2, 3]]], False)[0][0] != pytest.approx(likelihoods[1], abs=1e-9)
 
 
 def test_language_model_base_counts(docs, texts):
