@@ -18,21 +18,22 @@ BASE = 0x9E3779B97F4A7C15
 FACTORS = _CHANCE.integers(1, 1 << 63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class _Powers:
+class Powers:
     """Powers of the base and of its inverse, as many as the longest text so far needs."""
 
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, np.uint64)
 
-    def reach(self, count: int) -> None:
+    def reach(self, count: int) -> Powers:
         if len(self.up) < count:
             size = 1 << count.bit_length()
             factors = np.ones((2, size), np.uint64)
             factors[0, 1:], factors[1, 1:] = BASE, pow(BASE, -1, 1 << 64)
             self.up, self.down = np.multiply.accumulate(factors, axis=1)
+        return self
 
 
-_POWERS = _Powers()
+POWERS = Powers()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -51,11 +52,11 @@ def _bounds(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def word_values(text: str | None) -> np.ndarray:
     """The value of each word of the text, in order."""
     values = VALUES[np.frombuffer((text or "").encode(), np.uint8)]
-    _POWERS.reach(len(values) + 1)
+    POWERS.reach(len(values) + 1)
     starts, ends = _bounds(values)
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _POWERS.up[:len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _POWERS.down[starts])
+    np.cumsum(values * POWERS.up[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * POWERS.down[starts])
 
 
 def word_classes(text: str | None, classes: int, ending: int = 4) -> np.ndarray:
