@@ -64,7 +64,8 @@ class DigestIndex:
          .repartition(self.buckets, "digest").write.mode("append").format("parquet")
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
         earlier = self.entries().where(F.col("delivery") != delivery).select("digest", "keep_id", F.lit(True).alias("known"))
-        verdicts = texts.join(earlier.hint("merge"), "digest", "left")
+        # Stored, so that the last join moves both sides itself and can split a text with very many copies.
+        verdicts = materialize(texts.join(earlier.hint("merge"), "digest", "left"), "verdicts")
         return rows.join(verdicts, "digest").select(
             "doc_id", F.when(F.col("known"), F.col("keep_id")).otherwise(F.col("own_id")).alias("keep_id"), "group_size",
             (F.col("known").isNull() & (F.col("row") == F.col("own_row"))).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
