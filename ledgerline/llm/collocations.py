@@ -7,7 +7,9 @@ Counting needs no table of all phrases:
    the difference of two sums is the fingerprint of any run of words. Per block of texts, equal
    fingerprints become one entry: how often it occurs, and one place where it does.
 2. Entries meet by fingerprint. Those of too rare phrases, nearly all, end here.
-3. The places of the rest are looked up in the texts. Counts are added by the words found there,
+3. Longer phrases are counted after pairs, and only where all their pairs may be frequent. A bitmap of
+   fixed size says so: the fuller it gets, the fewer phrases it spares, but it never hides one.
+4. The places of the rest are looked up in the texts. Counts are added by the words found there,
    so phrases of different blocks that share a fingerprint come apart and are judged alone.
 
 The phrase of no words is counted like any other; it occurs once for each word, which gives the
@@ -45,6 +47,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Lowers A-Z and makes a space of all that parts words.
 PLAIN = bytes(32 if c in BREAKS + b"\t" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 PARTING = re.compile(b"[ \t%b]" % BREAKS)
+#: The first bits of a pair's fingerprint, by which the bitmap of frequent pairs knows it.
+MAP_BITS = 27
 ENTRIES = "slot long, size long, codes binary, times binary, doc_ids binary, places binary"
 
 _LETTERS = VALUES.copy()
@@ -112,17 +116,29 @@ class _Block:
         self.texts.append((doc_id, count, language))
         self.held += count
 
-    def entries(self, buckets: int) -> Iterator[list[dict]]:
-        """Packed entries of the phrases of each length, by bucket."""
+    def entries(self, buckets: int, lengths: range, pairs: np.ndarray | None) -> Iterator[list[dict]]:
+        """Packed entries of the phrases of each length, by bucket; ``pairs`` is the bitmap for longer ones."""
         values, pieces = np.concatenate(self.values), np.concatenate(self.pieces)
         doc_ids, counts, languages = (np.array(x, kind) for x, kind in zip(zip(*self.texts), (np.int64, np.int64, np.uint64)))
         text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
         first_word = np.cumsum(counts) - counts
-        for length in range(LONGEST + 1):
-            starts = np.arange(max(len(values) - max(length, 1) + 1, 0))
-            if length > 1:
-                starts = starts[pieces[length - 1:] == pieces[:len(starts)]]
-            codes = mix(_runs(values, starts, starts + length) + languages[text[starts]])
+
+        def whole(length: int) -> np.ndarray:
+            starts = np.arange(max(len(values) - max(length, 1) + 1, 0), dtype=np.int32)
+            return starts[pieces[length - 1:] == pieces[:len(starts)]] if length > 1 else starts
+
+        def fingerprints(starts: np.ndarray, length: int) -> np.ndarray:
+            return mix(_runs(values, starts, starts + length) + languages[text[starts]])
+
+        if pairs is not None:
+            likely, starts = np.zeros(len(values) + LONGEST, bool), whole(2)
+            known = fingerprints(starts, 2) >> np.uint64(64 - MAP_BITS)
+            likely[starts] = pairs[known >> np.uint64(3)] >> (known & np.uint64(7)).astype(np.uint8) & 1
+        for length in lengths:
+            starts = whole(length)
+            if pairs is not None:
+                starts = starts[np.logical_and.reduce([likely[starts + k] for k in range(length - 1)])]
+            codes = fingerprints(starts, length)
             order = np.argsort(codes)
             codes = codes[order]
             first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
@@ -139,8 +155,9 @@ class _Block:
             yield found
 
 
-def _entries(docs: DataFrame, buckets: int) -> DataFrame:
+def _entries(docs: DataFrame, buckets: int, lengths: range, pairs: np.ndarray | None = None) -> DataFrame:
     schema = pa.schema([("slot", pa.int64()), ("size", pa.int64()), *[(x, pa.binary()) for x in ("codes", "times", "doc_ids", "places")]])
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)  # of fixed size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _Block()
@@ -148,16 +165,19 @@ def _entries(docs: DataFrame, buckets: int) -> DataFrame:
             for doc_id, language, text in zip(*(batch.column(k) for k in range(3))):
                 block.add(doc_id.as_py(), np.int64(language.as_py()).view(np.uint64), text.as_py())
                 if block.held >= HELD:
-                    yield from (pa.RecordBatch.from_pylist(found, schema) for found in block.entries(buckets))
+                    yield from (pa.RecordBatch.from_pylist(found, schema) for found in block.entries(buckets, lengths, shared.value))
                     block = _Block()
         if block.held:
-            yield from (pa.RecordBatch.from_pylist(found, schema) for found in block.entries(buckets))
+            yield from (pa.RecordBatch.from_pylist(found, schema) for found in block.entries(buckets, lengths, shared.value))
 
     return docs.select("doc_id", F.xxhash64("lang"), "text").mapInArrow(count, ENTRIES)
 
 
 def _places(entries: DataFrame, buckets: int, least: int) -> DataFrame:
-    """One place for each block that holds a phrase found ``least`` times in all, with its count there."""
+    """One place for each block that holds a phrase found ``least`` times in all, with its count there.
+
+    Rows with ``bits`` instead hold a part of the bitmap of frequent pairs, from byte ``place`` on.
+    """
 
     def often(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         codes, times = (np.concatenate([unpack(x, n, kind) for x, n in zip(rows[name], rows["size"])])
@@ -172,16 +192,30 @@ def _places(entries: DataFrame, buckets: int, least: int) -> DataFrame:
         total = np.add.reduceat(times[order].astype(np.int64), first)
         kept = np.zeros(len(codes), bool)
         kept[order] = np.repeat(total >= least, np.diff(np.append(first, len(codes))))
-        at, found = 0, []
+        length = int(key[0] // buckets)
+        at, found = 0, [pd.DataFrame({"doc_id": [], "place": [], "words": [], "times": []}, dtype=np.int64)]
+        if length == 2 and kept.any():
+            known = (codes[kept] >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+            low = int(known.min()) // 8
+            bits = np.zeros(int(known.max()) + 1 - 8 * low, bool)
+            bits[known - 8 * low] = True
+            found.append(pd.DataFrame({"doc_id": 0, "place": low, "words": 2, "times": 0, "bits": [np.packbits(bits, bitorder="little").tobytes()]}))
         for doc_ids, places, n in zip(rows.doc_ids, rows.places, rows["size"]):
             own = kept[at:at + n]
             if own.any():
                 found.append(pd.DataFrame({"doc_id": unpack(doc_ids, n, np.int64)[own], "place": unpack(places, n, np.uint32)[own].astype(np.int64),
-                                           "words": int(key[0] // buckets), "times": times[at:at + n][own].astype(np.int64)}))
+                                           "words": length, "times": times[at:at + n][own].astype(np.int64)}))
             at += n
-        return pd.concat(found) if found else pd.DataFrame({"doc_id": [], "place": [], "words": [], "times": []}, dtype=np.int64)
+        return pd.concat(found).reindex(columns=["doc_id", "place", "words", "times", "bits"]).astype({"bits": object})
+
+    return materialize(entries.groupBy("slot").applyInPandas(often, "doc_id long, place long, words long, times long, bits binary"), "places")
+
 
-    return entries.groupBy("slot").applyInPandas(often, "doc_id long, place long, words long, times long")
+def _bitmap(places: DataFrame) -> np.ndarray:
+    out = np.zeros(1 << (MAP_BITS - 3), np.uint8)
+    for row in places.where("bits is not null").select("place", "bits").collect():  # as large as the map at most
+        out[row.place:row.place + len(row.bits)] |= np.frombuffer(row.bits, np.uint8)
+    return out
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
@@ -195,15 +229,19 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
         # Places name texts by id, so texts that share one, or have none, are numbered first.
         docs = materialize(docs.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-texts")
     buckets = (size[0] or 0) // BUCKET_BYTES + 1
-    places = _places(_entries(docs, buckets), buckets, least).groupBy("doc_id").agg(F.collect_list(F.struct("place", "words", "times")).alias("found"))
+    short = _places(_entries(docs, buckets, range(3)), buckets, least)
+    long = _places(_entries(docs, buckets, range(3, LONGEST + 1), _bitmap(short)), buckets, least)
+    places = (short.where("bits is null").union(long).groupBy("doc_id")
+              .agg(F.collect_list(F.struct("place", "words", "times")).alias("found")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for lang, text, found in zip(*(column.to_pylist() for column in batch.columns)):
-                words = [word for word in text.encode().translate(PLAIN).split(b" ") if word]
-                rows += [(lang, x["words"], b" ".join(words[x["place"]:x["place"] + x["words"]]).decode(), x["times"]) for x in found]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["lang", "words", "phrase", "times"])
+            for at in range(0, batch.num_rows, 256):
+                rows = []
+                for lang, text, found in zip(*(column.to_pylist() for column in batch.slice(at, 256).columns)):
+                    words = [word for word in text.encode().translate(PLAIN).split(b" ") if word]
+                    rows += [(lang, x["words"], b" ".join(words[x["place"]:x["place"] + x["words"]]).decode(), x["times"]) for x in found]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["lang", "words", "phrase", "times"])
 
     phrases = docs.join(places, "doc_id").select("lang", "text", "found").mapInArrow(read, "lang string, words long, phrase string, times long")
     return materialize(phrases.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least), "phrases")

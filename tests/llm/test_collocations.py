@@ -69,7 +69,7 @@ def test_words_of_a_long_text_stay_whole():
         parts.add(1, np.uint64(5), text)
     finally:
         collocations.PART = size
-    assert list(whole.entries(3)) == list(parts.entries(3))
+    assert list(whole.entries(3, range(5), None)) == list(parts.entries(3, range(5), None))
 
 
 def test_an_empty_table_and_clashing_columns(spark):
