@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -237,11 +238,15 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                rows = []
-                for lang, text, found in zip(*(column.to_pylist() for column in batch.slice(at, 256).columns)):
+                langs, texts, found = batch.slice(at, 256).columns
+                place, length, times = found.flatten().flatten()
+                runs, phrases = zip(place.to_pylist(), length.to_pylist()), []
+                for text, count in zip(texts.to_pylist(), found.value_lengths().to_pylist()):
                     words = [word for word in text.encode().translate(PLAIN).split(b" ") if word]
-                    rows += [(lang, x["words"], b" ".join(words[x["place"]:x["place"] + x["words"]]).decode(), x["times"]) for x in found]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["lang", "words", "phrase", "times"])
+                    phrases += [b" ".join(words[first:first + n]) for first, n in islice(runs, count)]
+                owners = np.repeat(np.arange(len(langs)), found.value_lengths())
+                yield pa.RecordBatch.from_arrays([langs.take(pa.array(owners)), length, pa.array(phrases, pa.binary()).cast(pa.string()), times],
+                                                 ["lang", "words", "phrase", "times"])
 
     phrases = docs.join(places, "doc_id").select("lang", "text", "found").mapInArrow(read, "lang string, words long, phrase string, times long")
     return materialize(phrases.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least), "phrases")
