@@ -873,3 +873,17 @@ def courier_flow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def courier_flow_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-run load counts recorded by the courier flow, as stored."""
     return _batch_state(spark, data_dir).load_counts
+
+
+def payout_revisions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every change of the stored courier ledger, with old and new values and the run that made it."""
+    return flow.revisions_output(_batch_state(spark, data_dir, warehouse))
+
+
+def daily_warehouse_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """What each run left stored in every layer of the warehouse.
+
+    Runs not yet applied to ``warehouse`` are applied first, on top of what earlier calls stored there. One
+    call may bring one run, as every day, or all of history; the stored figures are the same.
+    """
+    return _batch_state(spark, data_dir, warehouse).run_totals

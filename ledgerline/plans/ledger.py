@@ -40,11 +40,12 @@ def group_totals(fact_named: DataFrame) -> DataFrame:
     )
 
 
-def ledger_values(groups: DataFrame) -> DataFrame:
-    """Final ledger columns from exact group totals; each money value is rounded once."""
+def ledger_values(groups: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Final ledger columns from exact group totals, and the columns to ``keep``; each money value is rounded once."""
     total = F.col("_total")
     band = M.band(F.col("_rate_sum"), F.col("_rate_n"))
     return groups.select(
+        *(keep or []),
         F.col("courier_id").cast("int").alias("courier_id"),
         "courier_key",
         "courier_name",

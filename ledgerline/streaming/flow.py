@@ -37,13 +37,14 @@ from ledgerline.operators.merge import upsert
 from ledgerline.operators.records import PAYLOAD_FIELDS, all_present, typed_records
 from ledgerline.plans import couriers as C
 from ledgerline.plans import ledger as L
+from ledgerline.plans import revisions as RV
 from ledgerline.plans import staging as SG
 from ledgerline.plans.feed import runs as feed_runs
 from ledgerline.plans.runs import first_run_at_or_after, indexed_runs
 from ledgerline.sources.tables import write_table
 
 TABLES = ("stg_couriers", "stg_deliveries", "dm_couriers", "dm_deliveries", "dm_courier_ledger", "quarantine",
-          "load_counts", "applied")
+          "load_counts", "ledger_revisions", "run_totals", "applied")
 VALUE_FIELDS = ["delivery_id", "order_ts", "courier_key", "address", "delivery_ts", "rate", "sum", "tip_sum"]
 
 COMMIT = "version int, base int, last_run timestamp_ntz, folder string"
@@ -60,6 +61,8 @@ class State:
     dm_courier_ledger: DataFrame | None = None
     quarantine: DataFrame | None = None
     load_counts: DataFrame | None = None
+    ledger_revisions: DataFrame | None = None
+    run_totals: DataFrame | None = None
     applied: DataFrame | None = None
 
 
@@ -311,12 +314,21 @@ def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages:
         history = S.materialize(history, "history")
     _phase(spark, "fact and ledger")
     fact = final_fact(history, state.dm_deliveries, dim, m)
-    produced = block_ledger(history, state.dm_deliveries, state.dm_couriers, dim, C.name_history(objects), runs_idx, m)
+    names = C.name_history(objects)
+    produced = block_ledger(history, state.dm_deliveries, state.dm_couriers, dim, names, runs_idx, m)
     if state.dm_courier_ledger is None:
         ledger = number_rows(produced, L.LEDGER_KEY)
     else:
         ledger = upsert(state.dm_courier_ledger, produced, L.LEDGER_KEY)
 
+    _phase(spark, "revisions")
+    last = None if state.run_totals is None else state.run_totals.orderBy(F.desc("run_ts")).first()
+    new_names = names if last is None else names.filter(F.col("valid_from") > _at(last.run_ts))
+    revisions = RV.ledger_revisions(history, state.dm_deliveries, state.dm_courier_ledger, state.ledger_revisions, new_names, names, runs_idx, m)
+    if checkpoint:
+        revisions = S.materialize(revisions, "revisions")
+    totals = RV.run_totals(first_seen, first_named, versions, history, state.dm_deliveries, revisions, last and last.asDict(), runs_idx)
+
     staging_quarantine = SG.quarantine_reason(statused).select(
         "run_ts", F.lit("deliveries").alias("table"), "rule",
         F.concat_ws("/", *[F.col(c).cast("string") for c in ("slice_id", "page_offset", "page_pos")]).alias("key"))
@@ -326,7 +338,8 @@ def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages:
     if state.applied is not None:
         applied = state.applied.unionByName(applied.join(state.applied, ["kind", "at"], "left_anti"))
     return State(stg_couriers=stg_couriers, dm_couriers=dim, stg_deliveries=step.staged, dm_deliveries=fact,
-                 dm_courier_ledger=ledger, quarantine=quarantine, load_counts=counts, applied=applied)
+                 dm_courier_ledger=ledger, quarantine=quarantine, load_counts=counts,
+                 ledger_revisions=_union(state.ledger_revisions, revisions), run_totals=_union(state.run_totals, totals), applied=applied)
 
 
 def commits(spark: SparkSession, warehouse: str) -> dict[int, Row]:
@@ -400,6 +413,11 @@ def run_batch(spark: SparkSession, feed: DataFrame, pages: DataFrame, warehouse:
     return state if after is before else save(spark, after, warehouse, version + 1, base)
 
 
+def revisions_output(state: State) -> DataFrame:
+    """Every change of the stored ledger, with its values before and after."""
+    return state.ledger_revisions.select(*RV.REVISION_COLUMNS)
+
+
 def ledger_output(state: State) -> DataFrame:
     """The stored ledger in the report's columns."""
     return state.dm_courier_ledger.select(*L.LEDGER_COLUMNS)

@@ -123,8 +123,11 @@ def ledger_of(fact: dict, dim: dict) -> dict:
     return out
 
 
-def run_flow(feed_rows, page_rows):
-    """Apply every run in order; returns (staging, fact, ledger, counts) after the last run."""
+def run_flow(feed_rows, page_rows, after_run=None):
+    """Apply every run in order; returns (staging, fact, ledger, counts) after the last run.
+
+    ``after_run`` is called with each run's time and its stored layers.
+    """
     objects = page_objects(page_rows)
     records = {}
     copies = {}
@@ -183,6 +186,9 @@ def run_flow(feed_rows, page_rows):
         for o, t in per_order.items():
             fact[o] = t | {"courier_key": t["courier_id"]}
         ledger.update(ledger_of(fact, dim))
+        if after_run:
+            after_run(rt, {"staged_couriers": len(known), "staged_deliveries": len(staging), "dim_couriers": len(dim), "fact_deliveries": len(fact)},
+                      dict(ledger))
     return staging, fact, ledger, counts, dim
 
 
