@@ -7,11 +7,14 @@ mistyped field becomes null on its own without nulling its neighbours.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal type wide enough to hold a payload amount before it is rounded to two places.
 WIDE_DECIMAL = "decimal(38,10)"
+LARGEST = Decimal(10 ** 28 - 1)
 
 
 def parse(text: Column | str) -> Column:
@@ -56,10 +59,18 @@ def integer(value: Column, name: str) -> Column:
     return F.when((kind == "BIGINT") | (kind == "STRING") & F.regexp_like(own, F.lit(r"^\s*[+-]?\d+\s*$")), own.try_cast("int"))
 
 
+def decimal(value: Column, name: str, kind: str) -> Column:
+    """A JSON number or numeric text, read once as the type ``kind``; null where it doesn't fit.
+
+    The number's own digits are read, so no narrower or wider type rounds it first.
+    """
+    return F.when(F.schema_of_variant(field(value, name)) != "BOOLEAN", text(value, name).try_cast(kind))
+
+
 def wide_decimal(value: Column, name: str) -> Column:
-    """A JSON number or numeric text as an unrounded wide decimal."""
-    amount = F.try_variant_get(value, f"$.{name}", WIDE_DECIMAL)
-    return F.when(F.schema_of_variant(field(value, name)) != "BOOLEAN", amount)
+    """A JSON number or numeric text before it is rounded; one too long for the type counts as the largest of its sign."""
+    beyond = F.signum(decimal(value, name, "double")).cast("decimal(1,0)") * F.lit(LARGEST)
+    return F.coalesce(decimal(value, name, WIDE_DECIMAL), beyond.cast(WIDE_DECIMAL))
 
 
 def to_text(value: Column) -> Column:

@@ -26,10 +26,13 @@ from ledgerline.plans import couriers as C
 from ledgerline.plans import deliveries as D
 from ledgerline.plans import feed as FD
 from ledgerline.plans import ledger as L
+from ledgerline.plans import refresh as RF
 from ledgerline.plans import settlement as ST
 from ledgerline.plans import staging as SG
+from ledgerline.plans.requests import page_faults
 from ledgerline.plans.runs import first_covering_run, indexed_runs, max_window_days
-from ledgerline.sources.tables import read_table, write_table
+from ledgerline.plans.workload import peak_load
+from ledgerline.sources.tables import read_table, write_checked, write_table
 from ledgerline.streaming import flow
 
 # Cut-over dates of the incremental jobs: state built from runs (and fetches) before it.
@@ -37,6 +40,8 @@ SPLIT_TS = dt.datetime(2025, 7, 1)
 KEYS_SPLIT_TS = dt.datetime(2025, 1, 1)
 # Closed delivery-time range of the range filter (whole seconds).
 RANGE_LO, RANGE_HI = "2025-02-01 00:00:00", "2025-02-28 23:59:59"
+# Files that the rows of one order month are spread over when the fact is stored.
+FILES_PER_MONTH = 16
 # Months refreshed by the settlement refresh, first and last.
 REFRESH_FIRST, REFRESH_LAST = dt.date(2024, 1, 1), dt.date(2025, 12, 1)
 
@@ -50,8 +55,8 @@ class Inputs:
         self.feed_before = feed_before
         self.pages_before = pages_before
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+    def table(self, name: str, optional=()) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name, optional=optional)
 
     def feed(self) -> DataFrame:
         f = self.table("delivery_feed")
@@ -97,7 +102,7 @@ class Inputs:
         return self._fact
 
     def ledger_groups(self) -> DataFrame:
-        return L.group_totals(L.attach_names(self.fact(), self.dim()))
+        return L.group_totals(L.attach_names(D.order_rows(self.current(), self.dim()), self.dim()))
 
     def ledger(self) -> DataFrame:
         return L.ledger_values(self.ledger_groups()).select(*L.LEDGER_COLUMNS)
@@ -162,12 +167,13 @@ def project_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery fact stored partitioned by order year and month, then read back."""
+    """The delivery fact stored partitioned by order year and month, then read back and compared."""
     fact = Inputs(spark, data_dir).fact()
     staged = fact.withColumn("order_year", F.year("order_ts")).withColumn("order_month", F.month("order_ts"))
     path = S.work_dir(spark, "dm_deliveries") + "/table"
-    write_table(staged, path, ["order_year", "order_month"])
-    back = spark.read.schema(staged.schema).parquet(path)
+    # One month's rows may fill many files, but a task writes to few months.
+    spread = staged.repartition("order_year", "order_month", F.pmod(F.xxhash64("order_id"), F.lit(FILES_PER_MONTH)))
+    back = write_checked(spread, path, ["order_year", "order_month"])
     return back.select(*[F.col(f.name).cast(f.dataType) for f in schemas.DM_DELIVERIES.fields])
 
 
@@ -399,8 +405,7 @@ def top_couriers_by_reward(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def tip_share_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips against order value per month and rating band."""
     g = Inputs(spark, data_dir).ledger_groups()
-    rows = L.ledger_values(g).join(
-        g.select(*L.LEDGER_KEY, M.band(F.col("_rate_sum"), F.col("_rate_n")).cast("int").alias("band")), L.LEDGER_KEY)
+    rows = L.ledger_values(g.withColumn("band", M.band(F.col("_rate_sum"), F.col("_rate_n")).cast("int")), ["band"])
     agg = rows.groupBy("settlement_year", "settlement_month", "band").agg(
         F.count(F.lit(1)).cast("int").alias("couriers"),
         F.sum("courier_tips_sum").cast("decimal(20,2)").alias("tips_sum"),
@@ -447,6 +452,11 @@ def delivery_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "median_minutes", "p90_minutes")
 
 
+def courier_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders each courier had open at once on the busiest moment of every day."""
+    return peak_load(Inputs(spark, data_dir).fact())
+
+
 def ledger_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, fact totals against ledger totals."""
     inputs = Inputs(spark, data_dir)
@@ -647,17 +657,61 @@ def restaurant_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loyalty ranks cast to their declared columns."""
-    return schemas.conform(Inputs(spark, data_dir).table("bonus_ranks"), schemas.BONUS_RANKS, schemas.BONUS_RANKS_DEFAULTS)
+    ranks = Inputs(spark, data_dir).table("bonus_ranks", optional=schemas.BONUS_RANKS_DEFAULTS)
+    return schemas.conform(ranks, schemas.BONUS_RANKS, schemas.BONUS_RANKS_DEFAULTS)
 
 
 def settlement_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored settlement report after monthly refreshes with stable row ids, stored as a table."""
-    from ledgerline.plans.refresh import settlement_after_refreshes
-
-    stored = settlement_after_refreshes(*Inputs(spark, data_dir).settlement_inputs(), REFRESH_FIRST, REFRESH_LAST)
+    stored = RF.settlement_after_refreshes(*Inputs(spark, data_dir).settlement_inputs(), REFRESH_FIRST, REFRESH_LAST)
     return _stored(spark, stored, "dm_settlement_report")
 
 
+def settlement_refresh_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored settlement report after each monthly refresh."""
+    return RF.monthly_states(*Inputs(spark, data_dir).settlement_inputs(), REFRESH_FIRST, REFRESH_LAST)
+
+
+def upsert_settlement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored settlement report refreshed from all sales and stored as the next refresh's input."""
+    inputs = Inputs(spark, data_dir)
+    fresh = ST.settlement_report(*inputs.settlement_inputs())
+    return _stored(spark, RF.merge_stored(inputs.table("stored_settlement_report"), fresh), "dm_settlement_report")
+
+
+def settlement_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows a refresh of the stored settlement report inserts, updates and leaves as they are."""
+    return RF.merge_counts(Inputs(spark, data_dir).table("stored_settlement_report"), upsert_settlement_report(spark, data_dir))
+
+
+def settlement_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What restaurants are still owed or must return for days already settled."""
+    inputs = Inputs(spark, data_dir)
+    return RF.corrections(inputs.table("stored_settlement_report"), ST.settlement_report(*inputs.settlement_inputs()))
+
+
+def double_posted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sale lines posted more than once add to each restaurant's day."""
+    return ST.repeated_postings(*Inputs(spark, data_dir).settlement_inputs())
+
+
+def unsettled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale line that the settlement leaves out, and why."""
+    return ST.unsettled_lines(*Inputs(spark, data_dir).settlement_inputs())
+
+
+def monthly_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants' processing fees less couriers' rewards, per month."""
+    inputs = Inputs(spark, data_dir)
+    fees = ST.settlement_report(*inputs.settlement_inputs()).select(
+        F.year("settlement_date").alias("settlement_year"), F.month("settlement_date").alias("settlement_month"),
+        F.col("order_processing_fee").alias("fees"), F.lit(0).cast("decimal(14,2)").alias("rewards"))
+    rewards = inputs.ledger().select("settlement_year", "settlement_month", F.lit(0).cast("decimal(14,2)"), "courier_reward_sum")
+    sums = fees.union(rewards).groupBy("settlement_year", "settlement_month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(24,2)").alias(name) for c, name in (("fees", "restaurant_fees"), ("rewards", "courier_rewards"))])
+    return sums.withColumn("margin", (F.col("restaurant_fees") - F.col("courier_rewards")).cast("decimal(25,2)"))
+
+
 # ---------------------------------------------------------------- feed audits
 
 def retried_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -665,6 +719,12 @@ def retried_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.retried_pages(Inputs(spark, data_dir).feed())
 
 
+def page_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API pages that weren't asked for with the right window or didn't land whole."""
+    inputs = Inputs(spark, data_dir)
+    return page_faults(inputs.table("api_requests"), inputs.feed(), inputs.pages())
+
+
 def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily view of the extraction: missing run days and volumes per run day."""
     return FD.run_coverage(Inputs(spark, data_dir).feed())
@@ -755,7 +815,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledger_rows(inputs: Inputs) -> DataFrame:
-    g = inputs.ledger_groups()
+    g = S.materialize(inputs.ledger_groups(), "ledger-groups")  # each rule below reads it
     band = M.band(F.col("_rate_sum"), F.col("_rate_n"))
     return g.select(*L.LEDGER_KEY, F.col("_orders").alias("orders_count"), F.col("_total").alias("orders_total_sum"),
                     F.col("_total").alias("courier_order_sum"), M.fee(F.col("_total")).alias("order_processing_fee"),
@@ -775,7 +835,8 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     led = _ledger_rows(inputs)
     k = F.col("_lkey")
     # A mean that rounds to more than 5.00 may not fit the ledger's column, so sums are compared.
-    rate_outside = (F.col("_rate_sum") < 0) | (1000 * F.col("_rate_sum") >= 5005 * F.col("_rate_n"))
+    # A mean just below 0 rounds to 0.00 and is in range.
+    rate_outside = (1000 * F.col("_rate_sum") <= -5 * F.col("_rate_n")) | (1000 * F.col("_rate_sum") >= 5005 * F.col("_rate_n"))
     ledger = Q.union_all([
         Q.violations(led, "ledger", "range:settlement_year", F.col("settlement_year") < 2000, k),
         Q.violations(led, "ledger", "range:settlement_month", ~F.col("settlement_month").between(1, 12), k),

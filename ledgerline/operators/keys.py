@@ -17,8 +17,8 @@ def range_partitioned(df: DataFrame, order: list[str], num_partitions: int | Non
 
 
 def number_rows(df: DataFrame, order: list[str], id_col: str = "id", start: int = 1,
-                num_partitions: int | None = None, partitioned: bool = False) -> DataFrame:
-    """Number rows ``start``, ``start + 1``, ... in ascending ``order`` (unique columns).
+                num_partitions: int | None = None, partitioned: bool = False, id_type: str = "int") -> DataFrame:
+    """Number rows ``start``, ``start + 1``, ... in ascending ``order`` (unique columns) as ``id_type``.
 
     Rows are range-partitioned on ``order`` (skipped when ``partitioned`` says the input
     already is) and sorted within partitions, so each row's index inside its partition
@@ -38,18 +38,18 @@ def number_rows(df: DataFrame, order: list[str], id_col: str = "id", start: int
                                                  F.max(key).alias("_hi")).collect()
     if partitioned and not _ordered(stats):
         # The input was not range-partitioned on ``order`` after all: number it properly.
-        return number_rows(df, order, id_col, start, num_partitions)
+        return number_rows(df, order, id_col, start, num_partitions, id_type=id_type)
     counts = {row["_p"]: row["_n"] for row in stats}
     offsets, running = {}, 0
     for p in sorted(counts):
         offsets[p] = running
         running += counts[p]
     if not offsets:
-        return ranged.drop("_mid").withColumn(id_col, F.lit(None).cast("int"))
+        return ranged.drop("_mid").withColumn(id_col, F.lit(None).cast(id_type))
     # One row per partition: bounded by the partition count, so it is broadcast.
     offset_table = df.sparkSession.createDataFrame(sorted(offsets.items()), "_p long, _offset long")
     numbered = ranged.withColumn("_p", part).join(F.broadcast(offset_table), "_p").withColumn(
-        id_col, (F.col("_offset") + local + F.lit(int(start))).cast("int"))
+        id_col, (F.col("_offset") + local + F.lit(int(start))).cast(id_type))
     return numbered.drop("_mid", "_p", "_offset")
 
 

@@ -47,5 +47,6 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], id_col: str | N
         return chosen.select(*target.columns)
     base = max_id(target, id_col)
     kept = chosen.filter(F.col(id_col).isNotNull())
-    fresh = number_rows(chosen.filter(F.col(id_col).isNull()).drop(id_col), keys, id_col, start=base + 1)
+    fresh = number_rows(chosen.filter(F.col(id_col).isNull()).drop(id_col), keys, id_col, start=base + 1,
+                        id_type=target.schema[id_col].dataType.simpleString())
     return kept.select(*target.columns).unionByName(fresh.select(*target.columns))

@@ -35,8 +35,6 @@ def type_payload(df: DataFrame, data_col: str = "data", keep_raw: bool = False)
     ok = ~F.col("corrupt")
     order_ts_text = J.string(pv, "order_ts")
     delivery_ts_text = J.string(pv, "delivery_ts")
-    raw_sum = J.wide_decimal(pv, "sum")
-    raw_tip = J.wide_decimal(pv, "tip_sum")
     typed = {
         "order_id": J.string(pv, "order_id"),
         "order_ts": parse_ntz(order_ts_text),
@@ -45,8 +43,8 @@ def type_payload(df: DataFrame, data_col: str = "data", keep_raw: bool = False)
         "address": J.string(pv, "address"),
         "delivery_ts": parse_ntz(delivery_ts_text),
         "rate": J.integer(pv, "rate"),
-        "sum": raw_sum.try_cast("decimal(14,2)"),
-        "tip_sum": raw_tip.try_cast("decimal(14,2)"),
+        "sum": J.decimal(pv, "sum", "decimal(14,2)"),
+        "tip_sum": J.decimal(pv, "tip_sum", "decimal(14,2)"),
     }
     out = parsed.withColumn("corrupt", corrupt)
     cols = [F.col(c) for c in df.columns if c not in typed and c != "corrupt"]
@@ -55,8 +53,8 @@ def type_payload(df: DataFrame, data_col: str = "data", keep_raw: bool = False)
         extra = [
             F.when(ok, order_ts_text).alias("raw_order_ts"),
             F.when(ok, delivery_ts_text).alias("raw_delivery_ts"),
-            F.when(ok, raw_sum).alias("raw_sum"),
-            F.when(ok, raw_tip).alias("raw_tip_sum"),
+            F.when(ok, J.wide_decimal(pv, "sum")).alias("raw_sum"),
+            F.when(ok, J.wide_decimal(pv, "tip_sum")).alias("raw_tip_sum"),
         ]
     typed_df = out.select(*cols, *[F.when(ok, e).alias(name) for name, e in typed.items()], F.col("corrupt"), *extra)
     return decode_once(typed_df)

@@ -2,7 +2,7 @@
 
 Each constant is a complete query over the input tables registered as views under their
 names (delivery_feed, courier_pages, dm_orders, dm_restaurants, dm_timestamps,
-fct_product_sales, bonus_ranks). They are written independently of the Spark plans, in
+fct_product_sales, bonus_ranks, api_requests, stored_settlement_report). They are written independently of the Spark plans, in
 plain relational terms, and every output column is cast to the declared type.
 """
 
@@ -620,3 +620,129 @@ kept AS (SELECT s.* FROM stored s ANTI JOIN fresh f USING (courier_key, settleme
 SELECT CAST(id AS INTEGER) AS id, {_LEDGER_COLS} FROM matched
 UNION ALL SELECT CAST(id AS INTEGER), {_LEDGER_COLS} FROM added
 UNION ALL SELECT CAST(id AS INTEGER), {_LEDGER_COLS} FROM kept"""
+
+_REPORT = f"""report AS ({SETTLEMENT_REPORT_SQL})"""
+
+UPSERT_SETTLEMENT_REPORT_SQL = f"""
+WITH {_REPORT},
+stored AS (SELECT * FROM stored_settlement_report QUALIFY row_number() OVER (PARTITION BY restaurant_id, settlement_date ORDER BY id DESC) = 1),
+fresh AS (
+  SELECT s.id AS old_id, r.* FROM report r LEFT JOIN stored s
+  ON r.restaurant_id = s.restaurant_id AND r.settlement_date IS NOT DISTINCT FROM s.settlement_date
+)
+SELECT id, restaurant_id, settlement_date, restaurant_name, orders_count, orders_total_sum, orders_bonus_payment_sum,
+       orders_bonus_granted_sum, order_processing_fee, restaurant_reward_sum
+FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM report r WHERE r.restaurant_id = s.restaurant_id AND r.settlement_date IS NOT DISTINCT FROM s.settlement_date)
+UNION ALL
+SELECT old_id, * EXCLUDE (old_id) FROM fresh WHERE old_id IS NOT NULL
+UNION ALL
+SELECT CAST((SELECT coalesce(max(id), 0) FROM stored) + row_number() OVER (ORDER BY settlement_date NULLS FIRST, restaurant_id) AS BIGINT),
+       * EXCLUDE (old_id)
+FROM fresh WHERE old_id IS NULL"""
+
+SETTLEMENT_CORRECTIONS_SQL = f"""
+WITH {_REPORT},
+paid AS (SELECT * FROM stored_settlement_report QUALIFY row_number() OVER (PARTITION BY restaurant_id, settlement_date ORDER BY id DESC) = 1)
+SELECT coalesce(p.restaurant_id, r.restaurant_id) AS restaurant_id, coalesce(p.settlement_date, r.settlement_date) AS settlement_date,
+       CASE WHEN p.id IS NULL THEN 'unpaid' WHEN r.restaurant_id IS NULL THEN 'withdrawn' ELSE 'changed' END AS status,
+       p.restaurant_reward_sum AS paid_reward, r.restaurant_reward_sum AS due_reward,
+       CAST(coalesce(r.restaurant_reward_sum, 0) - coalesce(p.restaurant_reward_sum, 0) AS DECIMAL(15,2)) AS correction
+FROM paid p FULL JOIN report r ON p.restaurant_id = r.restaurant_id AND p.settlement_date = r.settlement_date
+WHERE coalesce(p.settlement_date, r.settlement_date) <= (SELECT max(settlement_date) FROM stored_settlement_report)
+  AND coalesce(r.restaurant_reward_sum, 0) <> coalesce(p.restaurant_reward_sum, 0)"""
+
+SETTLEMENT_REFRESH_MONTHLY_SQL = _with(CLOSED_LINES_CTE) + """,
+months AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS refresh_month),
+timed AS (SELECT c.*, t.ts FROM closed c JOIN dm_orders o ON c.order_id = o.id JOIN dm_timestamps t ON o.timestamp_id = t.id),
+states AS (
+  SELECT refresh_month, restaurant_id, settlement_date, restaurant_name, count(DISTINCT order_id) AS n, sum(total_sum) AS total,
+         sum(bonus_payment) AS paid, sum(bonus_grant) AS granted
+  FROM months JOIN timed ON ts < refresh_month + INTERVAL 1 MONTH GROUP BY ALL
+),
+ids AS (
+  SELECT restaurant_id, settlement_date, row_number() OVER (ORDER BY min(refresh_month), settlement_date NULLS FIRST, restaurant_id) AS id
+  FROM states GROUP BY 1, 2
+)
+SELECT refresh_month, CAST(id AS INTEGER) AS id, CAST(s.restaurant_id AS BIGINT) AS restaurant_id, s.settlement_date, restaurant_name,
+       CAST(n AS INTEGER) AS orders_count, CAST(total AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(paid AS DECIMAL(14,2)) AS orders_bonus_payment_sum, CAST(granted AS DECIMAL(14,2)) AS orders_bonus_granted_sum,
+       CAST(total * 0.25 AS DECIMAL(14,2)) AS order_processing_fee, CAST(total - total * 0.25 - paid AS DECIMAL(14,2)) AS restaurant_reward_sum
+FROM states s JOIN ids i ON s.restaurant_id = i.restaurant_id AND s.settlement_date IS NOT DISTINCT FROM i.settlement_date"""
+
+_EXCESS = """SELECT restaurant_id, settlement_date, CAST(sum(total_sum) AS DECIMAL(14,2)) AS total,
+         CAST(sum(total_sum) - sum(total_sum) * 0.25 - sum(bonus_payment) AS DECIMAL(14,2)) AS reward"""
+
+DOUBLE_POSTED_SALES_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, order_id, count, price, total_sum, bonus_payment, bonus_grant ORDER BY id) AS nth
+  FROM fct_product_sales
+),
+counted AS (
+  SELECT n.*, o.restaurant_id, t.date AS settlement_date FROM numbered n JOIN dm_orders o ON n.order_id = o.id AND o.order_status = 'CLOSED'
+  JOIN dm_restaurants r ON o.restaurant_id = r.id JOIN dm_timestamps t ON o.timestamp_id = t.id
+),
+every AS ({_EXCESS}, count(*) FILTER (nth > 1) AS repeats, count(DISTINCT order_id) FILTER (nth > 1) AS orders FROM counted GROUP BY 1, 2),
+once AS ({_EXCESS} FROM counted WHERE nth = 1 GROUP BY 1, 2)
+SELECT e.restaurant_id, e.settlement_date, repeats, orders, CAST(e.total - o.total AS DECIMAL(15,2)) AS total_excess,
+       CAST(e.reward - o.reward AS DECIMAL(15,2)) AS reward_excess
+FROM every e JOIN once o ON e.restaurant_id = o.restaurant_id AND e.settlement_date IS NOT DISTINCT FROM o.settlement_date WHERE repeats > 0"""
+
+UNSETTLED_SALES_SQL = """
+SELECT * FROM (
+  SELECT s.id AS line_id, s.order_id, s.total_sum, o.order_status,
+         coalesce(regexp_full_match(o.order_status, ' *closed *', 'i'), false) AS looks_closed,
+         CASE WHEN o.id IS NULL THEN 'no_order' WHEN o.restaurant_id NOT IN (SELECT id FROM dm_restaurants) THEN 'no_restaurant'
+              WHEN o.timestamp_id NOT IN (SELECT id FROM dm_timestamps) THEN 'no_timestamp'
+              WHEN o.order_status IS DISTINCT FROM 'CLOSED' THEN 'not_closed' END AS reason
+  FROM fct_product_sales s LEFT JOIN dm_orders o ON s.order_id = o.id
+) WHERE reason IS NOT NULL"""
+
+MONTHLY_MARGIN_SQL = f"""
+WITH {_REPORT}, ledger AS ({COURIER_LEDGER_SQL}),
+fees AS (SELECT year(settlement_date) AS y, month(settlement_date) AS m, sum(order_processing_fee) AS v FROM report GROUP BY 1, 2),
+rewards AS (SELECT settlement_year AS y, settlement_month AS m, sum(courier_reward_sum) AS v FROM ledger GROUP BY 1, 2)
+SELECT CAST(coalesce(f.y, r.y) AS INTEGER) AS settlement_year, CAST(coalesce(f.m, r.m) AS INTEGER) AS settlement_month,
+       CAST(coalesce(f.v, 0) AS DECIMAL(24,2)) AS restaurant_fees, CAST(coalesce(r.v, 0) AS DECIMAL(24,2)) AS courier_rewards,
+       CAST(coalesce(f.v, 0) - coalesce(r.v, 0) AS DECIMAL(25,2)) AS margin
+FROM fees f FULL JOIN rewards r ON f.y = r.y AND f.m = r.m"""
+
+COURIER_PEAK_LOAD_SQL = f"""
+WITH fact AS ({LOAD_FACT_DELIVERIES_SQL}),
+loads AS (
+  SELECT courier_key, order_ts, count(*) AS orders,
+         (SELECT count(*) FROM fact o WHERE o.courier_key = f.courier_key AND o.order_ts <= f.order_ts AND o.delivery_ts > f.order_ts
+          AND o.delivery_ts > o.order_ts) AS load
+  FROM fact f GROUP BY 1, 2
+)
+SELECT courier_key, CAST(order_ts AS DATE) AS order_date, CAST(sum(orders) AS INTEGER) AS orders, CAST(max(load) AS INTEGER) AS peak_open,
+       arg_min(order_ts, (-load, order_ts)) AS peak_ts
+FROM loads GROUP BY 1, 2"""
+
+PAGE_REQUEST_AUDIT_SQL = """
+WITH pages AS (
+  SELECT endpoint, slice_id, fetched_at, page_offset, coalesce(bool_or(status = 200), false) AS succeeded,
+         coalesce(max(records) FILTER (status = 200), 0) AS returned,
+         coalesce(bool_or(status = 200 AND from_sent = strftime(run_ts - INTERVAL 7 DAY, '%Y-%m-%d %H:%M:%S')
+                          AND to_sent = strftime(run_ts, '%Y-%m-%d %H:%M:%S')), false) AS right_window
+  FROM api_requests WHERE endpoint IN ('/deliveries', '/couriers') GROUP BY ALL
+),
+compared AS (
+  SELECT *, CASE WHEN endpoint = '/deliveries' THEN (SELECT count(DISTINCT page_pos) FROM delivery_feed f
+                   WHERE f.slice_id = p.slice_id AND f.page_offset = p.page_offset)
+            WHEN EXISTS (SELECT 1 FROM courier_pages c WHERE c.fetched_at = p.fetched_at AND c.page_offset = p.page_offset) THEN returned
+            ELSE 0 END AS landed
+  FROM pages p
+),
+judged AS (
+  SELECT *, CASE WHEN NOT succeeded THEN 'failed' WHEN landed < returned THEN 'lost'
+                 WHEN endpoint = '/deliveries' AND NOT right_window THEN 'wrong_window' END AS fault
+  FROM compared
+)
+SELECT endpoint, slice_id, fetched_at, page_offset, fault, CAST(CASE WHEN fault = 'lost' THEN returned - landed END AS INTEGER) AS missing
+FROM judged WHERE fault IS NOT NULL
+UNION ALL
+SELECT *, 'not_requested', NULL FROM (
+  SELECT endpoint, slice_id, fetched_at, page_offset + page_limit FROM api_requests
+  WHERE endpoint IN ('/deliveries', '/couriers') AND status = 200 AND records >= page_limit
+  EXCEPT SELECT endpoint, slice_id, fetched_at, page_offset FROM pages)"""

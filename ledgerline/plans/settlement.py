@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money as M
@@ -16,9 +16,11 @@ def closed_orders(orders: DataFrame) -> DataFrame:
 
 
 def sales_lines(sales: DataFrame, orders: DataFrame, restaurants: DataFrame, timestamps: DataFrame,
-                closed_only: bool = True) -> DataFrame:
+                closed_only: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sale lines with their order, restaurant and date (three inner joins; misses drop).
 
+    ``keep`` names further columns of ``sales`` to carry along.
+
     Orders are joined to their restaurant and timestamp first (the status filter is pushed
     to the scan and shrinks the order side), then the lines join the orders on order id.
     Restaurants are small and are broadcast once measured; orders and timestamps grow
@@ -33,7 +35,7 @@ def sales_lines(sales: DataFrame, orders: DataFrame, restaurants: DataFrame, tim
         .join(t, o["timestamp_id"] == t["_tid"], "inner")
         .drop("_rid", "_tid", "timestamp_id")
     )
-    lines = sales.select("id", "order_id", "total_sum", "bonus_payment", "bonus_grant")
+    lines = sales.select("id", "order_id", "total_sum", "bonus_payment", "bonus_grant", *keep)
     return lines.join(orders_full, lines["order_id"] == orders_full["_order_id"], "inner").drop("_order_id")
 
 
@@ -70,3 +72,42 @@ def settlement_report(sales: DataFrame, orders: DataFrame, restaurants: DataFram
     lines = sales_lines(sales, orders, restaurants, timestamps)
     groups = sums(lines, ["restaurant_id", "settlement_date", "restaurant_name"])
     return settlement_values(groups, ["restaurant_id", "settlement_date", "restaurant_name"])
+
+
+def repeated_postings(sales: DataFrame, orders: DataFrame, restaurants: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """What lines posted more than once add to each restaurant's day, over days that have any.
+
+    Lines equal in all columns but ``id`` are one posting. Each posting is joined once with its number of lines, and
+    both reports, over all lines and over one line a posting, come from one aggregation.
+    """
+    values = [c for c in sales.columns if c != "id"]
+    postings = sales.groupBy(*values).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("lines"))
+    counted = sales_lines(postings, orders, restaurants, timestamps, keep=("lines",))
+
+    def total(column: str, times: str) -> Column:
+        return F.sum(F.col(column) * F.expr(times).cast("decimal(12,0)")).cast("decimal(24,2)")
+
+    groups = counted.groupBy("restaurant_id", "settlement_date").agg(
+        F.sum(F.col("lines") - 1).alias("repeats"), F.count_distinct(F.when(F.col("lines") > 1, F.col("order_id"))).alias("orders"),
+        *[total(column, times).alias(f"_{kind}_{name}") for kind, times in (("all", "lines"), ("once", "1"))
+          for name, column in (("total", "total_sum"), ("bonus", "bonus_payment"))])
+
+    def excess(value) -> Column:
+        return (M.to_money(value("all")) - M.to_money(value("once"))).cast("decimal(15,2)")
+
+    return groups.filter(F.col("repeats") > 0).select(
+        "restaurant_id", "settlement_date", "repeats", "orders",
+        excess(lambda kind: F.col(f"_{kind}_total")).alias("total_excess"),
+        excess(lambda kind: reward(F.col(f"_{kind}_total"), F.col(f"_{kind}_bonus"))).alias("reward_excess"))
+
+
+def unsettled_lines(sales: DataFrame, orders: DataFrame, restaurants: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """Sale lines that the settlement doesn't count, each with the first reason that holds."""
+    o = (orders.join(restaurants.select(F.col("id").alias("_restaurant")).distinct(), F.col("restaurant_id") == F.col("_restaurant"), "left")
+         .join(timestamps.select(F.col("id").alias("_timestamp")).distinct(), F.col("timestamp_id") == F.col("_timestamp"), "left")
+         .select(F.col("id").alias("_order"), "order_status", "_restaurant", "_timestamp"))
+    reason = (F.when(F.col("_order").isNull(), "no_order").when(F.col("_restaurant").isNull(), "no_restaurant")
+              .when(F.col("_timestamp").isNull(), "no_timestamp").when(~F.col("order_status").eqNullSafe(F.lit(CLOSED)), "not_closed"))
+    looks_closed = F.coalesce(F.lower(F.trim("order_status")) == "closed", F.lit(False))
+    return (sales.join(o, F.col("order_id") == F.col("_order"), "left").withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select(F.col("id").alias("line_id"), "order_id", "total_sum", "order_status", looks_closed.alias("looks_closed"), "reason"))

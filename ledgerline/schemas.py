@@ -70,6 +70,35 @@ BONUS_RANKS_RAW = _struct([
     ("min_payment_threshold", T.DecimalType(19, 5)),
 ])
 
+# Log of the page requests sent to the API, failed attempts included.
+API_REQUESTS = _struct([
+    ("request_id", T.LongType()),
+    ("endpoint", T.StringType()),
+    ("sent_at", NTZ),
+    ("run_ts", NTZ),
+    ("slice_id", T.LongType()),
+    ("fetched_at", NTZ),
+    ("from_sent", T.StringType()),
+    ("to_sent", T.StringType()),
+    ("page_offset", T.IntegerType()),
+    ("page_limit", T.IntegerType()),
+    ("status", T.IntegerType()),
+    ("records", T.IntegerType()),
+])
+# The restaurant settlement as earlier refreshes left it.
+STORED_SETTLEMENT_REPORT = _struct([
+    ("id", T.LongType()),
+    ("restaurant_id", T.LongType()),
+    ("settlement_date", T.DateType()),
+    ("restaurant_name", T.StringType()),
+    ("orders_count", T.IntegerType()),
+    ("orders_total_sum", MONEY),
+    ("orders_bonus_payment_sum", MONEY),
+    ("orders_bonus_granted_sum", MONEY),
+    ("order_processing_fee", MONEY),
+    ("restaurant_reward_sum", MONEY),
+])
+
 TABLES: dict[str, T.StructType] = {
     "delivery_feed": DELIVERY_FEED,
     "courier_pages": COURIER_PAGES,
@@ -78,6 +107,8 @@ TABLES: dict[str, T.StructType] = {
     "dm_timestamps": DM_TIMESTAMPS,
     "fct_product_sales": FCT_PRODUCT_SALES,
     "bonus_ranks": BONUS_RANKS_RAW,
+    "api_requests": API_REQUESTS,
+    "stored_settlement_report": STORED_SETTLEMENT_REPORT,
 }
 
 # Warehouse tables written by the loads.

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 INPUT_TABLES = ("delivery_feed", "courier_pages", "dm_orders", "dm_restaurants", "dm_timestamps", "fct_product_sales",
-                "bonus_ranks")
+                "bonus_ranks", "api_requests", "stored_settlement_report")
 
 
 def normalize(value):

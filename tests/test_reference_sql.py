@@ -76,6 +76,14 @@ CASES = [
     ("check_numeric_fit", R.CHECK_NUMERIC_FIT_SQL),
     ("check_foreign_key", R.CHECK_FOREIGN_KEY_FULL_SQL),
     ("upsert_courier_ledger", R.UPSERT_COURIER_LEDGER_SQL),
+    ("upsert_settlement_report", R.UPSERT_SETTLEMENT_REPORT_SQL),
+    ("settlement_corrections", R.SETTLEMENT_CORRECTIONS_SQL),
+    ("settlement_refresh_monthly", R.SETTLEMENT_REFRESH_MONTHLY_SQL),
+    ("double_posted_sales", R.DOUBLE_POSTED_SALES_SQL),
+    ("unsettled_sales", R.UNSETTLED_SALES_SQL),
+    ("monthly_margin", R.MONTHLY_MARGIN_SQL),
+    ("courier_peak_load", R.COURIER_PEAK_LOAD_SQL),
+    ("page_request_audit", R.PAGE_REQUEST_AUDIT_SQL),
 ]
 
 
