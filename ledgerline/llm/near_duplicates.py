@@ -37,8 +37,6 @@ from ledgerline.session import materialize
 HELD = 2_000_000
 #: Sets of one prefix tree; larger groups are split.
 BLOCK = 2000
-#: Frequent shingles that the global order puts last; any order gives the same links.
-FREQUENT = 1_000_000
 EXCHANGED = "bucket int, part long, sizes binary, codes binary, doc_ids binary, keys binary"
 
 
@@ -122,47 +120,94 @@ def shingle_counts(docs: DataFrame) -> DataFrame:
         _gather, "doc_id long, n_shingles long, set_key long, shared long"), "shingle-counts")
 
 
-def _sets(docs: DataFrame) -> DataFrame:
+def _set_blocks(docs: DataFrame) -> DataFrame:
+    """The documents' shingles, stored in blocks of many sets: ``part, doc_ids, sizes, codes``."""
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, doc_ids, sets, held = TaskContext.get().partitionId() << 32, [], [], 0
+
+        def block() -> pa.RecordBatch:
+            sizes = np.array([len(x) for x in sets], np.int64)
+            return pa.RecordBatch.from_pylist([{"part": part, "doc_ids": np.array(doc_ids, np.int64).tobytes(), "sizes": sizes.tobytes(),
+                                                "codes": np.concatenate(sets).tobytes()}])
+
+        for batch in batches:
+            for doc_id, text in zip(*batch.columns):
+                doc_ids.append(doc_id.as_py())
+                sets.append(shingles(text.as_py()))
+                held += len(sets[-1])
+                if held >= HELD:
+                    yield block()
+                    part, doc_ids, sets, held = part + 1, [], [], 0
+        if sets:
+            yield block()
+
+    return materialize(docs.select("doc_id", "text").mapInArrow(build, "part long, doc_ids binary, sizes binary, codes binary"), "shingle-sets")
+
+
+def _unpacked(doc_ids: bytes, sizes: bytes, codes: bytes) -> Iterator[tuple[int, np.ndarray]]:
+    ends = np.cumsum(np.frombuffer(sizes, np.int64))
+    yield from zip(np.frombuffer(doc_ids, np.int64).tolist(), np.split(np.frombuffer(codes, np.uint64), ends[:-1]))
+
+
+def _sets(blocks: DataFrame) -> DataFrame:
+    """``doc_id, codes`` of every stored set."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                doc_ids, texts = batch.slice(start, 512).columns
-                yield pa.RecordBatch.from_arrays([doc_ids, pa.array([shingles(text).tobytes() for text in texts.to_pylist()], pa.binary())],
-                                                 ["doc_id", "codes"])
+            for block in zip(*(column.to_pylist() for column in batch.columns)):
+                doc_ids, sets = zip(*_unpacked(*block))
+                yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array([x.tobytes() for x in sets], pa.binary())], ["doc_id", "codes"])
 
-    return materialize(docs.select("doc_id", "text").mapInArrow(build, "doc_id long, codes binary"), "shingle-sets")
+    return blocks.select("doc_ids", "sizes", "codes").mapInArrow(unpack, "doc_id long, codes binary")
 
 
-def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles in ascending order of value, and their frequencies."""
+def _frequencies(blocks: DataFrame, buckets: int) -> DataFrame:
+    """For each block, in how many sets each of its distinct shingles occurs, 255 at most: ``part, times`` by bucket."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, times = np.unique(np.concatenate([np.frombuffer(x, np.int64) for x in batch.column(0).to_pylist()] or [np.zeros(0, np.int64)]),
-                                     return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes[times > 1]), pa.array(times[times > 1])], ["code", "times"])
+            for part, codes in zip(*(column.to_pylist() for column in batch.columns)):
+                codes, times = np.unique(np.frombuffer(codes, np.uint64), return_counts=True)
+                ends = np.searchsorted((codes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+                yield pa.RecordBatch.from_pylist([
+                    {"bucket": k, "part": part, "codes": codes[first:end].astype(np.uint32).tobytes(), "times": times[first:end].astype(np.uint32).tobytes()}
+                    for k, (first, end) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist()))])
+
+    def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        codes, times = (np.frombuffer(b"".join(rows[x]), np.uint32) for x in ("codes", "times"))
+        _, place = np.unique(codes, return_inverse=True)
+        total = np.minimum(np.bincount(place, times), 255).astype(np.uint8)[place] if len(codes) else np.zeros(0, np.uint8)
+        ends = np.cumsum([len(x) // 4 for x in rows.codes])
+        return pd.DataFrame({"part": rows.part, "bucket": key[0], "times": [x.tobytes() for x in np.split(total, ends[:-1])]})
 
-    top = (sets.select("codes").mapInArrow(count, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
-           .orderBy(F.desc("times"), "code").limit(FREQUENT).toPandas().sort_values("code"))
-    return top.code.to_numpy(np.int64), top.times.to_numpy(np.int64)
+    return (blocks.select("part", "codes").mapInArrow(send, "bucket long, part long, codes binary, times binary")
+            .groupBy("bucket").applyInPandas(add, "part long, bucket long, times binary"))
 
 
-def _candidate_groups(sets: DataFrame) -> DataFrame:
-    """``node, component`` of the sets that share a shingle at the start of the global order."""
-    spark = sets.sparkSession
-    frequent = spark.sparkContext.broadcast(_frequent(sets))  # at most FREQUENT pairs of numbers
+def _candidate_groups(blocks: DataFrame) -> DataFrame:
+    """``node, component`` of the sets that share a shingle at the start of the global order.
+
+    The order goes by how many sets hold a shingle, so a passage that many documents quote comes last and doesn't
+    join those that have little else in common.
+    """
+    buckets = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = _frequencies(blocks, buckets).groupBy("part").agg(F.collect_list(F.struct("bucket", "times")).alias("counted"))
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times = frequent.value
         for batch in batches:
-            for doc_id, codes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                codes = np.frombuffer(codes, np.int64)
-                place = np.searchsorted(known, codes)
-                place[place == len(known)] = 0
-                often = np.where(known[place] == codes, times[place], 0) if len(known) else np.zeros(len(codes), np.int64)
-                first = codes[np.lexsort((codes, often))][:len(codes) - _required(len(codes)) + 1]
-                yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(np.full(len(first), doc_id))], ["code", "doc_id"])
-
+            for doc_ids, sizes, codes, counted in zip(*(column.to_pylist() for column in batch.columns)):
+                known = np.unique(np.frombuffer(codes, np.uint64))
+                times = np.frombuffer(b"".join(x["times"] for x in sorted(counted, key=lambda x: x["bucket"])), np.uint8)
+                found = [(np.zeros(0, np.uint64), 0)]
+                for doc_id, own in _unpacked(doc_ids, sizes, codes):
+                    often = times[np.searchsorted(known, own)]
+                    first = np.lexsort((own, often))[:len(own) - _required(len(own)) + 1]
+                    found.append((own[first[often[first] > 1]], doc_id))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([x for x, _ in found]).view(np.int64)),
+                                                  pa.array(np.repeat([x for _, x in found], [len(x) for x, _ in found]))], ["code", "doc_id"])
+
+    sets = blocks.join(counted, "part").select("doc_ids", "sizes", "codes", "counted")
     rows = materialize(sets.mapInArrow(starts, "code long, doc_id long"), "starts")
     hubs = rows.groupBy("code").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     return connected_components(rows.join(hubs, "code").where("doc_id <> hub").selectExpr("doc_id as a", "hub as b"))
@@ -274,13 +319,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = materialize(counts.where("n_shingles > 0").groupBy("n_shingles", "set_key")
                         .agg(F.min("doc_id").alias("first"), F.max("shared").alias("shared")), "distinct-sets")
     able = first.where("4 * shared >= 3 * n_shingles").select(F.col("first").alias("doc_id"))
-    sets = _sets(docs.select("doc_id", "text").join(able, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    groups = materialize(_candidate_groups(sets), "candidate-groups")
+    stored = _set_blocks(docs.select("doc_id", "text").join(able, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    groups = materialize(_candidate_groups(stored), "candidate-groups")
     blocks = groups.groupBy("component").agg(F.expr(f"int(ceil(count(*) / {BLOCK}))").alias("blocks"))
     placed = (groups.join(blocks, "component").withColumn("block", F.expr("int(pmod(xxhash64(node), blocks))"))
               .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
               .selectExpr("node as doc_id", "component", "least(block, other) as i", "greatest(block, other) as j"))
-    links = sets.join(placed, "doc_id").groupBy("component", "i", "j").applyInPandas(_join_group, "a long, b long")
+    links = _sets(stored).join(placed, "doc_id").groupBy("component", "i", "j").applyInPandas(_join_group, "a long, b long")
     components = connected_components(links)
     known = first.join(components, F.col("first") == F.col("node"), "left").selectExpr(
         "n_shingles", "set_key", "coalesce(component, first) as component")

@@ -73,6 +73,8 @@ def pack(encoded: DataFrame, length: int = LENGTH, window: int = WINDOW) -> Data
     ahead = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (parts.join(sources.select("source", "queue"), "source")
                .withColumn("ahead", F.coalesce(F.sum("n").over(ahead), F.lit(0))).drop("n").join(queues, "queue"))
+    # Stored, so that Spark knows how small it is and leaves the ids where they are.
+    offsets = materialize(offsets, "offsets")
 
     size = length * window
 
