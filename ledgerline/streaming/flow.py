@@ -19,17 +19,23 @@ All of it is joins, windows partitioned by delivery or order, and aggregations.
 for every run and courier fetch it covers. When rows arrive late, or the rest of a run
 follows its first part, the flow returns to the last version before them and applies all
 runs from there, so the stored tables never depend on the order in which files landed.
+
+Stored tables are divided into parts by month. A version writes the parts its runs changed and lists them
+in its manifest beside the parts it takes over from the version before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline import session as S
 from ledgerline.operators.keys import max_id, number_rows
@@ -47,6 +53,11 @@ TABLES = ("stg_couriers", "stg_deliveries", "dm_couriers", "dm_deliveries", "dm_
           "load_counts", "ledger_revisions", "run_totals", "applied")
 VALUE_FIELDS = ["delivery_id", "order_ts", "courier_key", "address", "delivery_ts", "rate", "sum", "tip_sum"]
 
+#: The time by whose month a table is divided; the ledger has its own month, and courier tables are one part.
+PART_TIMES = {"stg_deliveries": "delivery_ts", "dm_deliveries": "order_ts", "quarantine": "run_ts", "load_counts": "run_ts",
+              "ledger_revisions": "run_ts", "run_totals": "run_ts", "applied": "at"}
+# ``part`` and ``folder`` are null in the one row per table that holds its schema.
+MANIFEST = "name string, part string, folder string, columns string"
 COMMIT = "version int, base int, last_run timestamp_ntz, folder string"
 
 
@@ -64,6 +75,8 @@ class State:
     ledger_revisions: DataFrame | None = None
     run_totals: DataFrame | None = None
     applied: DataFrame | None = None
+    #: Per table the parts that differ from the state before; None if all may.
+    changed: dict[str, list[str]] | None = None
 
 
 def _union(a: DataFrame | None, b: DataFrame) -> DataFrame:
@@ -75,6 +88,22 @@ def _at(time: dt.datetime) -> Column:
     return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def part_of(name: str) -> Column:
+    """The part of table ``name`` that a row belongs to: its month, ``none`` without one."""
+    if name == "dm_courier_ledger":
+        return F.format_string("%04d-%02d", "settlement_year", "settlement_month")
+    return F.coalesce(F.date_format(PART_TIMES[name], "yyyy-MM"), F.lit("none")) if name in PART_TIMES else F.lit("all")
+
+
+def changed_parts(rows: dict[str, DataFrame]) -> dict[str, list[str]]:
+    """Per table, the parts that hold any of its changed ``rows``; as many as months at most."""
+    found: dict[str, list[str]] = {name: [] for name in rows}
+    parts = [df.select(F.lit(name).alias("name"), part_of(name).alias("part")).distinct() for name, df in rows.items()]
+    for row in reduce(DataFrame.union, parts).collect():
+        found[row["name"]].append(row.part)
+    return found
+
+
 def landed(feed: DataFrame, pages: DataFrame) -> DataFrame:
     """What has landed for each run and each courier fetch: row count and a digest of the rows."""
 
@@ -334,10 +363,16 @@ def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages:
         F.concat_ws("/", *[F.col(c).cast("string") for c in ("slice_id", "page_offset", "page_pos")]).alias("key"))
     quarantine = _union(state.quarantine, staging_quarantine.unionByName(invalid))
     counts = _union(state.load_counts, SG.run_counts(feed_block, statused, step, runs_idx))
-    applied = landed(feed_block, visible)
+    applied, changed = landed(feed_block, visible), None
     if state.applied is not None:
-        applied = state.applied.unionByName(applied.join(state.applied, ["kind", "at"], "left_anti"))
-    return State(stg_couriers=stg_couriers, dm_couriers=dim, stg_deliveries=step.staged, dm_deliveries=fact,
+        applied = applied.join(state.applied, ["kind", "at"], "left_anti")
+        left = state.dm_deliveries.join(history.select("order_id").distinct(), "order_id", "left_semi")
+        changed = changed_parts({
+            "stg_deliveries": versions.filter(F.col("u").isNotNull() | F.col("end_at").isNotNull()),
+            "dm_deliveries": history.select("order_ts").union(left.select("order_ts")), "dm_courier_ledger": revisions, "applied": applied,
+            **{name: runs_idx for name, time in PART_TIMES.items() if time == "run_ts"}})
+        applied = state.applied.unionByName(applied)
+    return State(changed=changed, stg_couriers=stg_couriers, dm_couriers=dim, stg_deliveries=step.staged, dm_deliveries=fact,
                  dm_courier_ledger=ledger, quarantine=quarantine, load_counts=counts,
                  ledger_revisions=_union(state.ledger_revisions, revisions), run_totals=_union(state.run_totals, totals), applied=applied)
 
@@ -356,22 +391,45 @@ def commits(spark: SparkSession, warehouse: str) -> dict[int, Row]:
 def save(spark: SparkSession, state: State, warehouse: str, version: int, base: int) -> State:
     """Store every layer as ``version``, which continues ``base``, and return the state read back.
 
-    Each attempt writes to a folder of its own, recorded last. A crash at any point leaves
-    the previous version current and nothing in the way of the next attempt.
+    Parts that the state didn't change stay where ``base`` has them. Each attempt writes to a folder
+    of its own, recorded last. A crash at any point leaves the previous version current and
+    nothing in the way of the next attempt.
     """
     warehouse, folder = warehouse.rstrip("/"), f"v{version:06d}-{uuid.uuid4().hex}"
+    kept = manifest(spark, warehouse, commits(spark, warehouse)[base].folder) if base else []
+    listed = []
     for name in TABLES:
         _phase(spark, f"write {name}")
-        write_table(getattr(state, name), f"{warehouse}/{folder}/{name}")
-    stored = _read(spark, f"{warehouse}/{folder}")
+        table, path = getattr(state, name), f"{warehouse}/{folder}/{name}"
+        parts = table.withColumn("part", part_of(name))
+        changed = (state.changed or {}).get(name) if base else None
+        if changed is not None:
+            parts = parts.filter(F.col("part").isin(changed))
+            listed += [tuple(row) for row in kept if row["name"] == name and row.part is not None and row.part not in changed]
+        write_table(parts.hint("rebalance", "part"), path, partition_by=["part"])
+        written = spark.read.schema(parts.schema).parquet(path).select("part").distinct().collect()
+        listed += [(name, None, None, table.schema.json()), *((name, row.part, folder, None) for row in written)]
+    write_table(spark.createDataFrame(listed, MANIFEST).coalesce(1), f"{warehouse}/{folder}/manifest")
+    stored = _read(spark, warehouse, folder)
     last_run = stored.applied.where("kind = 'run'").agg(F.max("at")).first()[0]
     commit = spark.createDataFrame([(version, base, last_run, folder)], COMMIT)
     write_table(commit.coalesce(1), f"{warehouse}/commits", mode="append")
     return stored
 
 
-def _read(spark: SparkSession, folder: str) -> State:
-    return State(**{name: spark.read.parquet(f"{folder}/{name}") for name in TABLES})
+def manifest(spark: SparkSession, warehouse: str, folder: str) -> list[Row]:
+    """Where a version has each part of its tables: one small row per table and month."""
+    return spark.read.schema(MANIFEST).parquet(f"{warehouse.rstrip('/')}/{folder}/manifest").collect()
+
+
+def _read(spark: SparkSession, warehouse: str, folder: str) -> State:
+    warehouse, rows = warehouse.rstrip("/"), manifest(spark, warehouse, folder)
+    tables = {}
+    for name, columns in ((row["name"], row["columns"]) for row in rows if row["columns"]):
+        schema = StructType.fromJson(json.loads(columns))
+        paths = [f"{warehouse}/{row.folder}/{name}/part={row.part}" for row in rows if row["name"] == name and row.folder]
+        tables[name] = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return State(**tables)
 
 
 def load(spark: SparkSession, warehouse: str) -> tuple[State, int]:
@@ -380,7 +438,7 @@ def load(spark: SparkSession, warehouse: str) -> tuple[State, int]:
     if not done:
         return State(), 0
     version = max(done)
-    return _read(spark, f"{warehouse.rstrip('/')}/{done[version].folder}"), version
+    return _read(spark, warehouse, done[version].folder), version
 
 
 def run_batch(spark: SparkSession, feed: DataFrame, pages: DataFrame, warehouse: str,
@@ -408,7 +466,7 @@ def run_batch(spark: SparkSession, feed: DataFrame, pages: DataFrame, warehouse:
     base = version
     while base and done[base].last_run >= first:
         base = done[base].base
-    before = _read(spark, f"{warehouse.rstrip('/')}/{done[base].folder}") if base else State()
+    before = _read(spark, warehouse, done[base].folder) if base else State()
     after = apply_block(spark, before, feed.where(F.col("run_ts") > _at(done[base].last_run)) if base else feed, pages)
     return state if after is before else save(spark, after, warehouse, version + 1, base)
 

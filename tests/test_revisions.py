@@ -75,4 +75,9 @@ def test_one_call_per_run_on_a_kept_warehouse(spark, tmp_path, one_partition):
         folder = write_tables(spark, {"delivery_feed": landed, "courier_pages": pages})
         feed, listed = ([dict(zip(schemas.TABLES[t].names, x)) for x in y] for t, y in (("delivery_feed", landed), ("courier_pages", pages)))
         assert stored(jobs._batch_state(spark, folder, f"{tmp_path}/warehouse")) == expected(feed, listed)
-    assert len(flow.commits(spark, f"{tmp_path}/warehouse")) == 4
+    done = flow.commits(spark, f"{tmp_path}/warehouse")
+    assert len(done) == 4
+    # The last run only changed January, so February's parts are still those of the run that brought them.
+    places = {(x["name"], x.part): x.folder for x in flow.manifest(spark, f"{tmp_path}/warehouse", done[4].folder) if x.part}
+    assert places["dm_deliveries", "2024-02"] == places["dm_courier_ledger", "2024-02"] == done[3].folder
+    assert places["dm_deliveries", "2024-01"] == places["dm_courier_ledger", "2024-01"] == done[4].folder
