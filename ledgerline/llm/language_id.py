@@ -29,7 +29,8 @@ UNKNOWN = "und"
 SAMPLE = 200
 LANDMARKS = 60
 RIDGE = 0.1
-has_letter = re.compile(r"[^\W\d_]").search
+#: Letters, and the digits that ``\d`` leaves out.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 
 #: Small alphabet: 0 for what is no letter, 1-26 for a-z in either case, then the low bits of other bytes.
 SYMBOLS = np.zeros(256, np.int32)
@@ -38,6 +39,10 @@ SYMBOLS[128:] = 27 + np.arange(128) % 32
 GRAMS = 64 + 64 ** 2 + 64 ** 3
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LETTER_LIKE.finditer(text))
+
+
 class Presence:
     """Distinct n-grams of texts; reuses one table that remembers where each was last seen."""
 
@@ -56,7 +61,7 @@ class Presence:
 
 def sample_labelled(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """About ``sample`` labelled texts of each language, evenly spread by a hash of the id."""
-    labelled = docs.where("lang is not null and text is not null")
+    labelled = docs.select("doc_id", "lang", "text").where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
     chance = "pmod(xxhash64(doc_id, 'language sample'), 1000000007) / 1000000007"
     return labelled.join(F.broadcast(sizes), "lang").where(f"{chance} < {sample} / size").select("lang", "text")

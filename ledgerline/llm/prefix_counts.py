@@ -14,6 +14,7 @@ repeated rows; other columns of the input are ignored, whatever their names.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tokenizing import MEMORY, SEPARATORS, Encoder, pieces, tokenizer_path
 
+#: Between a word and the space after it.
+WORD_ENDS = re.compile(r"(?<=\S)(?= )")
 SCHEMA = "doc_id long, n_bytes long, n_tokens long, prefix_steps binary"
 
 
@@ -103,22 +106,32 @@ class PrefixCounter(dict):
 
     def steps(self, text: str | None) -> bytes:
         """Changes of the token count, one signed byte for each character of the text."""
-        if not text:
-            return b""
-        special = next((token for token in self.encoder.added if token in text), None)
-        if special is None and not SEPARATORS(text):
-            return b"".join(map(self.__getitem__, pieces(text)))
-        if special is None:
-            return _steps([len(ids) // self.encoder.dtype.itemsize for ids in
-                           self.encoder.encode(text[:end] for end in range(1, len(text) + 1))])
-        # Up to its last character a special token is ordinary text; complete, it is one token.
-        before, _, after = text.partition(special)
-        ordinary = np.frombuffer(self._ordinary(before + special[:-1]), np.int8)
-        complete = sum(np.frombuffer(self.steps(before), np.int8), 1)
-        return ordinary.tobytes() + _steps([complete - int(ordinary.sum())]) + self.steps(after)
+        found, text = [], text or ""
+        while text:
+            # The first special token of the text, so that none lies before it.
+            special = min((token for token in self.encoder.added if token in text), key=text.find, default=None)
+            if special is None:
+                found.append(self._ordinary(text))
+                break
+            # Up to its last character a special token is ordinary text; complete, it is one token.
+            before, _, text = text.partition(special)
+            ordinary = np.frombuffer(self._ordinary(before + special[:-1]), np.int8)
+            complete = int(np.frombuffer(self._ordinary(before), np.int8).sum(dtype=np.int64)) + 1
+            found += [ordinary.tobytes(), _steps([complete - int(ordinary.sum(dtype=np.int64))])]
+        return b"".join(found)
 
     def _ordinary(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, pieces(text)))
+        """Steps of a text without special tokens. Words with separator characters are encoded prefix by prefix.
+
+        No word of the tokenizer goes on after a space, so each stretch up to the next space stands by itself.
+        """
+        if not SEPARATORS(text):
+            return b"".join(map(self.__getitem__, pieces(text)))
+        return b"".join(self._encoded(part) if SEPARATORS(part) else self._ordinary(part) for part in WORD_ENDS.split(text))
+
+    def _encoded(self, text: str) -> bytes:
+        return _steps([len(ids) // self.encoder.dtype.itemsize for ids in
+                       self.encoder.encode(text[:end] for end in range(1, len(text) + 1))])
 
 
 def _steps(counts: list[int]) -> bytes:

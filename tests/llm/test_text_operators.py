@@ -211,3 +211,19 @@ def test_empty_tables(spark):
     assert markov.score_documents(empty.selectExpr("doc_id", "text", "false as held_out")).count() == 0
     assert language_id.predict(empty, *language_id.fit(language_id.sample_labelled(empty))).count() == 0
     assert licences.find_licences(empty).count() == 0
+
+
+def test_separators_and_many_special_tokens_are_counted_quickly():
+    from tokenizers import Tokenizer
+
+    tokenizer, counter = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")), prefix_counts.PrefixCounter(tokenizer_path("byte_bpe_50k.json"))
+    for text in ("a\x1c b  \x1d\x1e c'll\x1f  d \x1f", "one \x1c<|endoftext|> two<|endoftext|><|endoftext|>\x1f 3"):
+        steps = counter.steps(text)
+        counts = [len(tokenizer.encode(text[:end], add_special_tokens=False).ids) for end in range(len(text) + 1)]
+        assert [prefix_counts.tokens_before(steps, end) for end in range(len(text) + 1)] == counts
+    for text in ("some words\x1f and more " * 20_000, "so<|endoftext|>" * 3000):
+        assert prefix_counts.tokens_before(counter.steps(text), len(text)) == len(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def test_digits_alone_have_no_letters():
+    assert not language_id.has_letter("12 \u00b2 \u00bd --") and language_id.has_letter("12 \u00b2 \u00e9")
