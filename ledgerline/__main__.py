@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result as Parquet.
 
-    python -m ledgerline <job> <data_dir> <output_dir> [--master local[8]]
+    python -m ledgerline <job> <data_dir> <output_dir> [--master local[8]] [--warehouse <folder>]
     python -m ledgerline --list
 """
 
@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--warehouse", default=None, help="folder in which the courier flow keeps its tables between calls")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available()
@@ -35,8 +36,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in registry or not args.data_dir or not args.output_dir:
         parser.error("give a known job, the input folder and a new output folder")
+    job = registry[args.job]
+    if args.warehouse and "warehouse" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no warehouse")
     spark = build_session(args.master, app_name=f"ledgerline-{args.job}")
-    registry[args.job](spark, args.data_dir).write.parquet(args.output_dir)
+    job(spark, args.data_dir, **({"warehouse": args.warehouse} if args.warehouse else {})).write.parquet(args.output_dir)
 
 
 if __name__ == "__main__":
