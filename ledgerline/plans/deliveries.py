@@ -66,11 +66,6 @@ def resolve_courier(df: DataFrame, dim: DataFrame, key_col: str = "courier_id")
     return joined.withColumn("courier_key", F.col(key_col)).withColumn(key_col, F.col("_dim_id")).drop("_dim_key", "_dim_id")
 
 
-def order_rows(deliveries: DataFrame, dim: DataFrame) -> DataFrame:
-    """The fact's rows without their ids, for reports: nothing is stored or sorted to number them."""
-    return one_per_order(resolve_courier(deliveries, dim)).select(*[c for c in FACT_COLUMNS if c != "id"])
-
-
 def build_fact(deliveries: DataFrame, dim: DataFrame) -> DataFrame:
     """Delivery fact from current deliveries: one row per order, courier resolved, ids 1..n by order_id.
 
