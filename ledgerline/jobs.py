@@ -29,8 +29,11 @@ from ledgerline.plans import ledger as L
 from ledgerline.plans import refresh as RF
 from ledgerline.plans import settlement as ST
 from ledgerline.plans import staging as SG
+from ledgerline.plans.demand import bought_together, order_forecast as forecast_orders
+from ledgerline.plans.payroll import delivery_versions, ledger_rewards, month_number, order_versions, payroll
 from ledgerline.plans.requests import page_faults
 from ledgerline.plans.runs import first_covering_run, indexed_runs, max_window_days
+from ledgerline.plans.tracing import undelivered_orders as trace_orders
 from ledgerline.plans.workload import peak_load
 from ledgerline.sources.tables import read_table, write_checked, write_table
 from ledgerline.streaming import flow
@@ -42,6 +45,8 @@ KEYS_SPLIT_TS = dt.datetime(2025, 1, 1)
 RANGE_LO, RANGE_HI = "2025-02-01 00:00:00", "2025-02-28 23:59:59"
 # Files that the rows of one order month are spread over when the fact is stored.
 FILES_PER_MONTH = 16
+# First day of the order forecast.
+FORECAST_START = dt.date(2025, 12, 4)
 # Months refreshed by the settlement refresh, first and last.
 REFRESH_FIRST, REFRESH_LAST = dt.date(2024, 1, 1), dt.date(2025, 12, 1)
 
@@ -457,6 +462,20 @@ def courier_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return peak_load(Inputs(spark, data_dir).fact())
 
 
+def courier_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each monthly payroll pays couriers: the new month's reward and corrections of other months."""
+    inputs = Inputs(spark, data_dir)
+    last = inputs.feed().agg(F.max(month_number("run_ts"))).first()[0] or 0
+    versions = delivery_versions(inputs.typed(dedup=False), inputs.first_seen(), C.courier_first_named(inputs.objects()))
+    return payroll(ledger_rewards(order_versions(versions)), last)
+
+
+def undelivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed orders missing from the delivery fact, each with the step that lost it."""
+    inputs = Inputs(spark, data_dir)
+    return trace_orders(inputs.table("dm_orders"), inputs.typed(), inputs.first_seen(), C.latest_names(inputs.objects()))
+
+
 def ledger_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, fact totals against ledger totals."""
     inputs = Inputs(spark, data_dir)
@@ -645,6 +664,18 @@ def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.count_if(F.col("order_status") == ST.CLOSED).alias("closed"))
 
 
+def order_forecast(spark: SparkSession, data_dir: str, start: dt.date = FORECAST_START) -> DataFrame:
+    """Orders to expect in each hour of the four weeks from ``start`` on."""
+    inputs = Inputs(spark, data_dir)
+    return forecast_orders(inputs.table("dm_orders"), inputs.table("dm_timestamps"), start)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that closed orders hold together, and how much more often than by chance."""
+    inputs = Inputs(spark, data_dir)
+    return bought_together(inputs.table("fct_product_sales"), inputs.table("dm_orders"))
+
+
 def restaurant_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants whose names collide once case, padding and Unicode form are ignored."""
     from ledgerline.functions.text import normalize_name

@@ -102,9 +102,14 @@ def all_present(cols: list[str] = PAYLOAD_FIELDS):
     return cond
 
 
+def is_loadable():
+    """Whether a record may enter the fact; never null."""
+    return ~F.col("corrupt") & all_present() & F.coalesce((F.col("sum") >= 0) & (F.col("tip_sum") >= 0), F.lit(False))
+
+
 def loadable(df: DataFrame) -> DataFrame:
     """Records that may enter the fact: parsed, all nine fields present, money non-negative."""
-    return df.filter(~F.col("corrupt") & all_present() & (F.col("sum") >= 0) & (F.col("tip_sum") >= 0))
+    return df.filter(is_loadable())
 
 
 def last_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

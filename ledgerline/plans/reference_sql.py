@@ -746,3 +746,34 @@ SELECT *, 'not_requested', NULL FROM (
   SELECT endpoint, slice_id, fetched_at, page_offset + page_limit FROM api_requests
   WHERE endpoint IN ('/deliveries', '/couriers') AND status = 200 AND records >= page_limit
   EXCEPT SELECT endpoint, slice_id, fetched_at, page_offset FROM pages)"""
+
+UNDELIVERED_ORDERS_SQL = _with(TYPED_RECORDS_CTE, COURIERS_CTE, FACT_CTE) + """
+SELECT o.id AS order_id, o.order_key,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM typed t WHERE NOT t.corrupt AND t.order_id = o.order_key) THEN 'never_landed'
+            WHEN NOT EXISTS (
+              SELECT 1 FROM typed t WHERE t.order_id = o.order_key AND t.order_ts IS NOT NULL AND t.delivery_id IS NOT NULL AND t.courier_id IS NOT NULL
+              AND t.address IS NOT NULL AND t.delivery_ts IS NOT NULL AND t.rate IS NOT NULL AND t.sum >= 0 AND t.tip_sum >= 0) THEN 'invalid'
+            WHEN o.order_key NOT IN (SELECT order_id FROM valid) THEN 'unknown_courier'
+            WHEN o.order_key NOT IN (SELECT order_id FROM current_deliveries) THEN 'moved' ELSE 'unnamed_courier' END AS reason,
+       (SELECT count(*) FROM typed t WHERE NOT t.corrupt AND t.order_id = o.order_key) AS records,
+       (SELECT max(run_ts) FROM typed t WHERE NOT t.corrupt AND t.order_id = o.order_key) AS last_run_ts
+FROM dm_orders o WHERE o.order_status = 'CLOSED' AND NOT EXISTS (SELECT 1 FROM fact f WHERE f.order_id = o.order_key)"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM fct_product_sales
+              WHERE order_id IN (SELECT id FROM dm_orders WHERE order_status = 'CLOSED')),
+single AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_both, a.n AS orders_a, b.n AS orders_b,
+       orders_both * (SELECT count(DISTINCT order_id) FROM held) / (a.n * b.n) AS lift
+FROM pairs JOIN single a ON product_a = a.product_id JOIN single b ON product_b = b.product_id"""
+
+ORDER_FORECAST_SQL = """
+WITH placed AS (SELECT t.ts FROM dm_orders o JOIN dm_timestamps t ON o.timestamp_id = t.id WHERE t.ts < DATE '2025-12-04'),
+weeks AS (SELECT least(26, ceil(date_diff('day', CAST(min(ts) AS DATE), DATE '2025-12-04') / 7)) AS n FROM placed),
+hours AS (SELECT CAST(DATE '2025-12-04' + CAST(d AS INTEGER) AS DATE) AS forecast_date, CAST(h AS INTEGER) AS hour FROM range(28) a(d), range(24) b(h))
+SELECT forecast_date, hour, coalesce((
+         SELECT count(*) FROM placed WHERE dayofweek(ts) = dayofweek(forecast_date) AND hour(ts) = h.hour AND ts >= DATE '2025-12-04' - INTERVAL 182 DAY
+       ) / (SELECT n FROM weeks), 0) AS orders_forecast
+FROM hours h"""

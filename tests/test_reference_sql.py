@@ -84,6 +84,9 @@ CASES = [
     ("monthly_margin", R.MONTHLY_MARGIN_SQL),
     ("courier_peak_load", R.COURIER_PEAK_LOAD_SQL),
     ("page_request_audit", R.PAGE_REQUEST_AUDIT_SQL),
+    ("undelivered_orders", R.UNDELIVERED_ORDERS_SQL),
+    ("products_bought_together", R.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("order_forecast", R.ORDER_FORECAST_SQL),
 ]
 
 
