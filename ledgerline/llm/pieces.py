@@ -16,6 +16,7 @@ an empty table; other columns are ignored, whatever their names.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tokenizing import MEMORY, tokenizer_path
 
-#: Characters of a chunk.
-CHUNK = 20_000
+#: Characters of a chunk. Shorter texts are encoded where they are read, since moving them would cost more.
+CHUNK = 50_000
 #: Rows encoded at once, so that a batch of long texts stays small.
 ROWS = 128
 SPACE = "▁"
@@ -47,7 +48,7 @@ def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder(dict):
-    """Pieces of texts; the mapping remembers the ids of words as little-endian 32-bit integers."""
+    """Pieces of texts; the mapping remembers the ids of words as 32-bit integers."""
 
     def __init__(self, path: str) -> None:
         super().__init__()
@@ -82,25 +83,29 @@ class PieceEncoder(dict):
         return known
 
     def __missing__(self, word: str) -> bytes:
-        """Ids of a word: each of its prefixes ends with the only piece that may follow the prefix before it."""
-        last, ids, follows = [""], self.ids, self.follows
-        for end in range(1, len(word) + 1):
-            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-                piece = word[start:end]
-                if piece in ids or start == end - 1 and self.piece(piece):
-                    known = follows.get((last[start], piece))
-                    if known or known is None and self.may_follow(last[start], piece):
-                        last.append(piece)
+        """Ids of a word: long pieces are tried first, and a place from which no piece may go on is left for good.
+
+        That is safe because only one path of pieces leads to each place.
+        """
+        ids, follows, found, dead = self.ids, self.follows, [""], set()
+        at, stop = 0, min(len(word), self.longest)
+        while at < len(word):
+            for end in range(stop, at, -1):
+                piece = word[at:end]
+                if (piece in ids or end == at + 1 and self.piece(piece)) and end not in dead:
+                    known = follows.get((found[-1], piece))
+                    if known or known is None and self.may_follow(found[-1], piece):
+                        found.append(piece)
+                        at, stop = end, min(len(word), end + self.longest)
                         break
             else:
-                raise ValueError("the model's words have no unique last piece")
-        found, end = [], len(word)
-        while end:
-            found.append(ids[last[end]])
-            end -= len(last[end])
+                if not at:
+                    raise ValueError("no path of pieces through a word")
+                dead.add(at)
+                at, stop = at - len(found.pop()), at - 1
         if len(self) >= MEMORY:
             self.clear()
-        own = self[word] = np.array([i for piece in reversed(found) for i in piece], "<i4").tobytes()
+        own = self[word] = array("i", [i for piece in found[1:] for i in ids[piece]]).tobytes()
         return own
 
     def encode(self, text: str) -> bytes:
@@ -161,7 +166,7 @@ def marked(text: str) -> str:
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
     """Ids of several texts as one Arrow column."""
     ends = np.cumsum([0, *map(len, encoded)]) // 4
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
