@@ -53,13 +53,11 @@ def order_versions(deliveries: DataFrame) -> DataFrame:
 def ledger_rewards(orders: DataFrame) -> DataFrame:
     """``LEDGER_KEY, month, reward, change``: the reward of every ledger row in each month that changed its orders."""
     periods = with_period(orders).withColumnRenamed("courier_id", "courier_key")
-
-    def moves(month: str, sign: int) -> DataFrame:
-        return periods.filter(F.col(month) < ALWAYS).groupBy(*LEDGER_KEY, F.col(month).alias("month")).agg(
-            *[(F.sum(F.expr(amount)) * sign).cast(kind).alias(name) for name, (amount, kind) in AMOUNTS.items()])
-
+    joins, leaves = (F.struct(F.col(month).alias("month"), F.lit(sign).alias("sign")) for month, sign in (("since", 1), ("until", -1)))
+    moves = periods.withColumn("move", F.explode(F.array(joins, leaves))).filter(F.col("move.month") < ALWAYS)
     along = Window.partitionBy(*LEDGER_KEY).orderBy("month")
-    sums = moves("since", 1).union(moves("until", -1)).groupBy(*LEDGER_KEY, "month").agg(*[F.sum(name).alias(name) for name in AMOUNTS])
+    sums = moves.groupBy(*LEDGER_KEY, F.col("move.month").alias("month")).agg(
+        *[F.sum(F.expr(amount) * F.col("move.sign")).cast(kind).alias(name) for name, (amount, kind) in AMOUNTS.items()])
     states = sums.select(*LEDGER_KEY, "month", *[F.sum(name).over(along).cast(kind).alias(name) for name, (_, kind) in AMOUNTS.items()])
     earned = M.to_money(M.reward(F.col("_total"), M.band(F.col("_rate_sum"), F.col("_orders"))), 10)
     rewards = states.withColumn("reward", F.when(F.col("_orders") > 0, earned).otherwise(F.lit(0).cast("decimal(10,2)")))
