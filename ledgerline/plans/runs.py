@@ -7,7 +7,7 @@ matched only against runs on the few calendar days its windows can reach.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.keys import number_rows
@@ -57,6 +57,23 @@ def first_covering_run(df: DataFrame, key: list[str], ts: str, after: str | None
     return df.join(hits, key, "left")
 
 
+def next_covering_run(df: DataFrame, ts: str, after: str, runs: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: the earliest run (its run_ts) after ``after``, if not null, with window_from <= ts <= run_ts.
+
+    The runs that reach a calendar day are kept beside it. That table grows with the calendar
+    alone, so it is broadcast and ``df`` stays partitioned and sorted as it is.
+    """
+    reach = runs.filter(F.col("window_from") <= F.col("run_ts"))
+    by_day = reach.select(F.explode(F.sequence(F.to_date("window_from"), F.to_date("run_ts"))).alias("_day"), F.struct(
+        F.col("run_ts").alias("rt"), F.col("window_from").alias("wf")).alias("_run")).groupBy("_day").agg(F.collect_list("_run").alias("_runs"))
+
+    def covers(run: Column) -> Column:
+        return (run["wf"] <= F.col(ts)) & (F.col(ts) <= run["rt"]) & (F.col(after).isNull() | (run["rt"] > F.col(after)))
+
+    found = F.array_min(F.transform(F.filter("_runs", covers), lambda run: run["rt"]))
+    return df.join(F.broadcast(by_day), F.to_date(F.col(ts)) == F.col("_day"), "left").withColumn(out, found).drop("_day", "_runs")
+
+
 def first_run_at_or_after(df: DataFrame, ts: str, runs_idx: DataFrame, out: str = "run_idx") -> DataFrame:
     """Add ``out``: the index of the first run with run_ts >= ts (null when no run is that late).
 

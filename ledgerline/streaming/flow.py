@@ -167,8 +167,9 @@ def fact_candidates(versions: DataFrame, runs_idx: DataFrame, first_named: DataF
     )
     starts = runs_idx.select(F.col("run_ts").alias("_u"), F.col("idx").alias("_s"))
     ends = runs_idx.select(F.col("run_ts").alias("_end"), F.col("idx").alias("_e"))
-    named = first_run_at_or_after(first_named.select(F.col("_id").alias("_nid"), "first_named"), "first_named", runs_idx,
-                                  "_named_idx")
+    # One row per courier and a few numbers: far smaller than the versions.
+    named = S.materialize(first_run_at_or_after(first_named.select(F.col("_id").alias("_nid"), "first_named"), "first_named", runs_idx,
+                                                "_named_idx"), "named")
     cand = (
         typed.filter(F.col("_valid"))
         .join(F.broadcast(starts), F.col("u") == F.col("_u"), "left")
@@ -320,19 +321,19 @@ def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages:
     if checkpoint:
         # Decoded once per block; five steps below read the courier objects.
         objects = S.materialize(objects, "courier_objects")
-    first_seen = C.courier_first_seen(objects)
-    first_named = C.courier_first_named(objects)
+    # One small row per courier: stored, its size is known and the joins below leave the records where they are.
+    couriers = C.courier_first_seen(objects).join(C.courier_first_named(objects), "_id", "left")
+    if checkpoint:
+        couriers = S.materialize(couriers, "couriers")
+    first_seen, first_named = couriers.select("_id", "first_seen"), couriers.select("_id", "first_named").filter(F.col("first_named").isNotNull())
 
     stg_couriers = stage_couriers_by_fetch(objects)
     dim = refresh_dimension(state.dm_couriers, objects, runs_idx)
 
     _phase(spark, "staging")
-    typed = typed_records(feed_block)
-    statused = SG.with_status(typed, first_seen)
-    if checkpoint:
-        statused = S.materialize(statused, "statused")
+    statused = SG.with_status(typed_records(feed_block, dedup=False), first_seen)
     step = SG.apply_runs(state.stg_deliveries, statused, runs_idx.select("run_ts", "window_from"))
-    versions = S.materialize(step.versions, "versions") if checkpoint else step.versions
+    versions = step.versions
 
     _phase(spark, "fact history")
     cand, invalid = fact_candidates(versions, runs_idx, first_named, m)
@@ -358,11 +359,11 @@ def apply_block(spark: SparkSession, state: State, feed_block: DataFrame, pages:
         revisions = S.materialize(revisions, "revisions")
     totals = RV.run_totals(first_seen, first_named, versions, history, state.dm_deliveries, revisions, last and last.asDict(), runs_idx)
 
-    staging_quarantine = SG.quarantine_reason(statused).select(
-        "run_ts", F.lit("deliveries").alias("table"), "rule",
+    staging_quarantine = step.records.filter(F.col("rule").isNotNull()).select(
+        F.col("u").alias("run_ts"), F.lit("deliveries").alias("table"), "rule",
         F.concat_ws("/", *[F.col(c).cast("string") for c in ("slice_id", "page_offset", "page_pos")]).alias("key"))
     quarantine = _union(state.quarantine, staging_quarantine.unionByName(invalid))
-    counts = _union(state.load_counts, SG.run_counts(feed_block, statused, step, runs_idx))
+    counts = _union(state.load_counts, SG.run_counts(feed_block, step, runs_idx))
     applied, changed = landed(feed_block, visible), None
     if state.applied is not None:
         applied = applied.join(state.applied, ["kind", "at"], "left_anti")
