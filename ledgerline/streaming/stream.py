@@ -30,19 +30,17 @@ def apply_micro_batch(landing: str, pages: DataFrame, warehouse: str):
 
 
 def run_stream(spark: SparkSession, landing: str, pages: DataFrame, warehouse: str, checkpoint: str,
-               files_per_trigger: int = 1) -> flow.State:
+               files_per_trigger: int | None = None, bytes_per_trigger: int = 1 << 30) -> flow.State:
     """Consume every file of ``landing`` (oldest first) and return the stored state.
 
     The query runs with an available-now trigger: it processes what has landed and stops;
-    a later call resumes from ``checkpoint``.
+    a later call resumes from ``checkpoint``. Every micro-batch has a fixed cost and reads the stored
+    tables, so by default a backlog is divided by its size, however many files it lies in.
     """
     S.configure(spark)
     S.checkpoint_dir(spark)
-    feed = (
-        spark.readStream.schema(schemas.DELIVERY_FEED)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    feed = spark.readStream.schema(schemas.DELIVERY_FEED).option(*limit).parquet(landing)
     query = (
         feed.writeStream.foreachBatch(apply_micro_batch(landing, pages, warehouse))
         .option("checkpointLocation", checkpoint)
