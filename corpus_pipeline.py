@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.language_id import UNKNOWN, fit, predict, sample_labelled
+from ledgerline.llm.language_id import UNKNOWN, fit_all, predict
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.packing import packed_documents
 from ledgerline.llm.quality import judge
@@ -24,12 +24,14 @@ ASIDE = {"lang_pred": "own lang_pred", "score": "own score"}
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters that have a label or score like held-out labelled ones; all, if there are no labels."""
-    sample = sample_labelled(docs).withColumn("held_out", F.expr("pmod(xxhash64(text), 4) = 2"))
-    languages, weights = fit(sample.where("not held_out"))
+    labelled = docs.where("lang is not null and text is not null").select("lang", "doc_id", "text", F.expr("pmod(xxhash64(text), 4) = 2").alias("held_out"))
+    languages, weights = fit_all(labelled.where("not held_out"))
     if not languages:
         return docs
-    right = predict(sample.where("held_out"), languages, weights).where("lang = lang_pred")
-    least = right.selectExpr(f"percentile(score, {LOST})").first()[0] or 0.0
+    right = predict(labelled.where("held_out"), languages, weights, keep_text=False).where("lang = lang_pred")
+    # Counted by rounded score, so that the limit comes from all of them without gathering them.
+    scores = right.groupBy(F.expr("floor(score * 10000) / 10000D").alias("score")).count()
+    least = scores.selectExpr(f"percentile(score, {LOST}, count)").first()[0] or 0.0
     named = predict(docs.withColumnsRenamed(ASIDE), languages, weights)
     own = [F.col(f"`{ASIDE.get(name, name)}`").alias(name) for name in docs.columns]
     return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang").isNotNull() | (F.col("score") >= least))).select(own)

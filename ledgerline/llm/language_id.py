@@ -7,8 +7,9 @@ similarities to them, one language against the rest, gives each language a funct
 them are linear in the n-grams present, so scoring a batch of texts is one product of its
 sparse presence matrix with a small table.
 
-The fit uses a sample of at most about ``SAMPLE`` texts per language, chosen by a hash of
-their ids; its size does not grow with the corpus. Every whole text is scored.
+``fit`` uses a sample of at most about ``SAMPLE`` texts per language, chosen by a hash of
+their ids; its size does not grow with the corpus. ``fit_all`` learns from every labelled text.
+Every whole text is scored.
 
 Defined results: ``und`` with score 0 for a null text, one without letters, or if no
 labelled text exists; repeated rows are scored alike; other columns are ignored.
@@ -20,6 +21,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 UNKNOWN = "und"
 SAMPLE = 200
 LANDMARKS = 60
+#: Landmarks of all languages together where every labelled text is learned from.
+ALL_LANDMARKS = 128
 RIDGE = 0.1
 #: Letters, and the digits that ``\d`` leaves out.
 LETTER_LIKE = re.compile(r"[^\W\d_]")
@@ -67,8 +71,8 @@ def sample_labelled(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     return labelled.join(F.broadcast(sizes), "lang").where(f"{chance} < {sample} / size").select("lang", "text")
 
 
-def fit(sample: DataFrame, landmarks: int = LANDMARKS, ridge: float = RIDGE) -> tuple[list[str], np.ndarray]:
-    """The languages, and each n-gram's weight for each of them."""
+def present_grams(sample: DataFrame) -> list[tuple[str, bytes]]:
+    """Language and distinct n-grams of each text of a bounded ``sample``, in a fixed order."""
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         presence = Presence()
@@ -77,7 +81,12 @@ def fit(sample: DataFrame, landmarks: int = LANDMARKS, ridge: float = RIDGE) ->
                 [batch.column(0), pa.array([presence.grams(text).astype(np.int32).tobytes() for text in batch.column(1).to_pylist()], pa.binary())],
                 ["lang", "grams"])
 
-    rows = sorted((row.lang, bytes(row.grams)) for row in sample.mapInArrow(present, "lang string, grams binary").collect())
+    return sorted((row.lang, bytes(row.grams)) for row in sample.mapInArrow(present, "lang string, grams binary").collect())
+
+
+def fit(sample: DataFrame, landmarks: int = LANDMARKS, ridge: float = RIDGE) -> tuple[list[str], np.ndarray]:
+    """The languages, and each n-gram's weight for each of them."""
+    rows = present_grams(sample)
     languages = sorted({lang for lang, _ in rows})
     if not rows:
         return [], np.zeros((GRAMS, 0), np.float32)
@@ -98,6 +107,52 @@ def fit(sample: DataFrame, landmarks: int = LANDMARKS, ridge: float = RIDGE) ->
     return languages, weights
 
 
+def fit_all(docs: DataFrame, landmarks: int = ALL_LANDMARKS, ridge: float = RIDGE) -> tuple[list[str], np.ndarray]:
+    """As ``fit``, from every labelled text of ``docs``: only the landmarks, ``landmarks`` in all, are a sample.
+
+    The regression needs no more of the texts than sums of products of their similarities to the
+    landmarks. Each task adds up those of its texts, and Spark adds up the tasks' sums row by row.
+    """
+    labelled = docs.where("lang is not null and text is not null")
+    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    languages, weights = sorted(sizes), np.zeros((GRAMS, len(sizes)), np.float32)
+    if not languages:
+        return languages, weights
+    each = max(landmarks // len(languages), 1)
+    rows = present_grams(sample_labelled(labelled))
+    chosen = [np.frombuffer(x, np.int32) for lang in languages for x in [grams for own, grams in rows if own == lang][:each]]
+    known = np.unique(np.concatenate(chosen))
+    place = np.full(GRAMS, len(known), np.int32)  # n-grams of no landmark share a last row of zeros
+    place[known] = np.arange(len(known))
+    table = np.zeros((len(known) + 1, len(chosen)), np.float32)
+    for k, grams in enumerate(chosen):
+        table[place[grams], k] = 1 / np.sqrt(len(grams))
+    shared = docs.sparkSession.sparkContext.broadcast((place, table))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        presence, (place, table) = Presence(), shared.value
+        total = np.zeros((table.shape[1], table.shape[1] + len(languages)))
+        for batch in batches:
+            langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            near = np.zeros((len(texts), table.shape[1]))
+            for k, text in enumerate(texts):
+                grams = presence.grams(text)
+                near[k] = table[place[grams]].sum(0) / np.sqrt(len(grams))
+            targets = np.where(np.array(langs)[:, None] == np.array(languages), 1.0, -1.0)
+            total += near.T @ (np.hstack([near, targets]) / np.array([sizes[lang] for lang in langs])[:, None])
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array([row.tobytes() for row in total], pa.binary())], ["at", "sums"])
+
+    def added(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"at": rows["at"].iloc[:1], "sums": [np.sum([np.frombuffer(x) for x in rows["sums"]], axis=0).tobytes()]})
+
+    parts = labelled.select("lang", "text").mapInArrow(sums, "at int, sums binary").groupBy("at").applyInPandas(added, "at int, sums binary")
+    total = np.array([np.frombuffer(row.sums) for row in sorted(parts.collect())])  # one row per landmark
+    inner, right = total[:, :len(chosen)], total[:, len(chosen):]
+    between = table.T.astype(np.float64) @ table
+    weights[known] = table[:-1] @ np.linalg.solve(inner + ridge / sum(sizes.values()) * between + 1e-9 * np.eye(len(chosen)), right)
+    return languages, weights
+
+
 def predict(docs: DataFrame, languages: list[str], weights: np.ndarray, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, which replace columns of these names."""
     docs = docs.drop("lang_pred", "score")
