@@ -77,3 +77,18 @@ def test_an_empty_table_and_clashing_columns(spark):
     rows = [(*x, "odd", 1, 2) for x in made_up(60)]
     schema = "doc_id long, lang string, text string, phrase string, words int, times int"
     assert result(spark, rows, schema, least=5) == plain([x[1:3] for x in rows], 5, 80, 2000)
+
+
+def test_a_phrase_is_looked_up_once_however_many_blocks_hold_it(spark):
+    docs = spark.createDataFrame([(i, "en", "so it goes") for i in range(40)], "doc_id long, lang string, text string").repartition(8, "doc_id")
+    places = collocations._places(collocations._entries(docs, 1, range(3)), 1, 30).where("bits is null")
+    assert sorted((x.words, x.times) for x in places.collect()) == [(0, 120), (1, 40), (1, 40), (1, 40), (2, 40), (2, 40)]
+
+
+def test_phrases_that_share_one_fingerprint_are_counted_apart(spark):
+    def entry(check, times, doc_id):
+        arrays = (np.array([9], np.uint64), np.array([check], np.uint16), np.array([times], np.uint32), np.array([doc_id]), np.array([0], np.uint32))
+        return (1, 1, *(bytearray(collocations.pack(x)) for x in arrays))
+
+    entries = spark.createDataFrame([entry(1, 3, 10), entry(2, 4, 20), entry(1, 1, 30), entry(2, 2, 40)], collocations.ENTRIES)
+    assert [(x.words, x.times) for x in collocations._places(entries, 1, 5).collect()] == [(1, 6)]
