@@ -4,8 +4,11 @@ Sentences become sparse vectors of their words and word pairs. A multinomial log
 regression tells licence families, notices of other families and ordinary text apart. It learns
 from parts of the families' own texts, from their names in common phrases, and from a bounded
 sample of the corpus. A quarter of all that is held out: on it the probabilities are calibrated, and
-the limits set from which a sentence is a notice and its family certain. A notice whose family isn't
-certain is reported as ``unknown``.
+the limits set from which a sentence is a notice and its family certain.
+
+Each notice is then compared with the families' templates, which are their names and texts. It has every
+family whose name stands in it. Without a name it has the classifier's family, if that is certain and one of
+the family's templates shares most words and word pairs with it. Any other notice is ``unknown``.
 
 Defined results: documents without a notice, or with a null or empty text, have an empty list;
 repeated rows are scanned alike; an empty table gives no rows; other columns are ignored.
@@ -13,13 +16,14 @@ repeated rows are scanned alike; an empty table gives no rows; other columns are
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import materialize
@@ -29,10 +33,10 @@ NAMES = {
     "apache": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0", "Apache 2.0 license", "Apache Software License"],
     "mit": ["MIT License", "MIT licence", "MIT", "Expat License", "MIT/X11 license"],
     "bsd": ["BSD License", "BSD 3-Clause License", "BSD 2-Clause License", "BSD-3-Clause", "New BSD License", "Simplified BSD License"],
-    "gpl": ["GNU General Public License", "GNU General Public License, version 2", "GNU General Public License v3.0", "GNU GPL", "GPL-3.0-or-later", "GPLv2", "GPLv3"],
-    "lgpl": ["GNU Lesser General Public License", "GNU Lesser General Public License, version 2.1", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1", "LGPLv3"],
-    "agpl": ["GNU Affero General Public License", "GNU Affero General Public License, version 3", "GNU AGPL", "AGPL-3.0", "AGPLv3"],
-    "mpl": ["Mozilla Public License", "Mozilla Public License, version 2.0", "Mozilla Public License 1.1", "MPL 2.0", "MPL-2.0"],
+    "gpl": ["GNU General Public License", "GNU General Public License, version 2", "GNU General Public License v3.0", "GNU GPL", "GPL-3.0-or-later", "GPLv2", "GPLv3", "GPL", "GPL-2.0", "GPL-3.0"],
+    "lgpl": ["GNU Lesser General Public License", "GNU Lesser General Public License, version 2.1", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1", "LGPLv3", "LGPL"],
+    "agpl": ["GNU Affero General Public License", "GNU Affero General Public License, version 3", "GNU AGPL", "AGPL-3.0", "AGPLv3", "AGPL"],
+    "mpl": ["Mozilla Public License", "Mozilla Public License, version 2.0", "Mozilla Public License 1.1", "MPL 2.0", "MPL-2.0", "MPL"],
     "epl": ["Eclipse Public License", "Eclipse Public License, version 2.0", "Eclipse Public License v1.0", "EPL-2.0", "EPL 1.0"],
     "isc": ["ISC License", "ISC licence", "ISC"],
     "zlib": ["zlib License", "zlib/libpng License", "Zlib"],
@@ -128,6 +132,8 @@ BALANCE = 10
 QUIET = 0.9995
 #: Least probability of a notice: they are far rarer in documents than among the taught sentences.
 LEAST = 0.95
+#: Share of the words and word pairs of a notice or of a template, whichever has fewer, that both must hold.
+SHARED = 0.7
 #: Words of a part of a licence text, as on a wrapped line.
 LINE = 12
 #: Words and word pairs known at most. A hash instead would give rare words the weights of notices.
@@ -163,7 +169,38 @@ def taught_sentences() -> list[tuple[str, str, bool]]:
 
 def _grams(sentences: DataFrame) -> DataFrame:
     grams = "concat(words, transform(slice(words, 2, greatest(size(words) - 1, 0)), (w, i) -> concat(words[i], ' ', w)))"
-    return sentences.withColumn("words", F.expr(WORDS)).withColumn("grams", F.expr(grams)).drop("words", "sentence")
+    return sentences.withColumn("words", F.expr(WORDS)).withColumn("grams", F.expr(grams)).drop("words")
+
+
+def _templates(spark: SparkSession) -> DataFrame:
+    """Per family, the words and word pairs of each of its names and of each line of its texts."""
+    lines = [(family, name) for family, names in NAMES.items() for name in names]
+    lines += [(family, line) for family, text in TEXTS.items() for line in text.split("\n")]
+    return _grams(spark.createDataFrame(lines, "family string, sentence string")).groupBy("family").agg(
+        F.collect_list(F.array_distinct("grams")).alias("templates"))
+
+
+def _name_words() -> list[tuple[str, str]]:
+    """Family and words of each name. Names of one word keep their capitals, as some are words of other languages."""
+    split = [(family, re.findall("[A-Za-z0-9]+", name)) for family, names in NAMES.items() for name in names]
+    return [(family, " ".join(words).lower() if len(words) > 1 else words[0]) for family, words in split]
+
+
+def bare_name() -> Column:
+    """Whether the sentence is nothing but a name of several words, with "only" or "or later" behind it or not."""
+    names = {words + end for _, words in _name_words() if " " in words for end in ("", " only", " or later")}
+    return (F.length("sentence") <= 2 * max(map(len, names))) & F.array_join(F.expr(WORDS), " ").isin(sorted(names))
+
+
+def names_standing() -> Column:
+    """The families whose names stand in the sentence; "CC BY" within "CC BY-SA" doesn't count."""
+    names = F.array(*[F.struct(F.lit(family).alias("family"), F.lit(f" {words} ").alias("words")) for family, words in _name_words()])
+    cased = WORDS.replace("lower(sentence)", "sentence")
+    # As the one element of an array, the words are found once, not once for each name.
+    both = F.expr(f"array(concat(' ', array_join({WORDS}, ' '), ' | ', array_join({cased}, ' '), ' '))")
+    standing = F.transform(both, lambda words: F.filter(names, lambda name: F.contains(words, name["words"])))
+    return F.flatten(F.transform(standing, lambda found: F.array_distinct(F.transform(F.filter(found, lambda x: ~F.exists(
+        found, lambda y: (y["family"] != x["family"]) & (y["words"] != x["words"]) & F.contains(y["words"], x["words"]))), lambda x: x["family"]))))
 
 
 def sample_ordinary(docs: DataFrame) -> DataFrame:
@@ -183,7 +220,7 @@ def learn(docs: DataFrame) -> Scanner:
     grams = _grams(rows).cache()
     known = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=FEATURES, minDF=2, binary=True).fit(grams.where("not held_out"))
     ordinary, notices = (max(grams.where(side).count(), 1) for side in ("label = 0", "label > 0"))
-    vectors = known.transform(grams).drop("grams").withColumn("weight", F.expr(f"if(label = 0, {BALANCE * notices / ordinary}D, 1D)")).cache()
+    vectors = known.transform(grams).drop("grams", "sentence").withColumn("weight", F.expr(f"if(label = 0, {BALANCE * notices / ordinary}D, 1D)")).cache()
     model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60, weightCol="weight").fit(vectors.where("not held_out"))
     held = model.transform(vectors.where("held_out")).select("label", vector_to_array("probability").alias("p")).collect()  # bounded by the sample
     vectors.unpersist()
@@ -208,16 +245,20 @@ def learn(docs: DataFrame) -> Scanner:
 def find_licences(docs: DataFrame) -> DataFrame:
     """``doc_id, licences, probability``: the families found and the probability of the surest notice."""
     scanner = learn(docs)
-    sentences = docs.select("doc_id", F.explode(F.expr(CUT)).alias("sentence")).where("sentence <> ''")
+    sentences = docs.select("doc_id", F.explode(F.expr(CUT)).alias("sentence")).where("sentence <> ''").withColumn("bare", bare_name())
     # The row number keeps the filter above the vectors; pushed below them, it would split a sentence again for each of its words.
     scored = (scanner.model.transform(scanner.known.transform(_grams(sentences))).withColumn("row", F.monotonically_increasing_id())
-              .where("prediction > 0 and row >= 0")
-              .select("doc_id", F.transform(vector_to_array("probability"), lambda p: F.pow(p, F.lit(scanner.power))).alias("raised"))
+              .where("(prediction > 0 or bare) and row >= 0")
+              .select("doc_id", "sentence", "bare", "grams", F.transform(vector_to_array("probability"), lambda p: F.pow(p, F.lit(scanner.power))).alias("raised"))
               .withColumn("total", F.expr("aggregate(raised, 0D, (a, p) -> a + p)"))
-              .selectExpr("doc_id", "1 - raised[0] / total as probability", f"slice(raised, 3, {len(FAMILIES) - 2}) as known", "total")
-              .where(f"probability >= {scanner.notice}"))
-    named = F.element_at(F.array(*map(F.lit, FAMILIES[2:])), F.expr("int(array_position(known, array_max(known)))"))
-    found = (scored.withColumn("family", F.when(F.expr(f"array_max(known) / total >= {scanner.certain}"), named).otherwise(UNKNOWN))
+              .selectExpr("doc_id", "sentence", "bare", "grams", "1 - raised[0] / total as probability", f"slice(raised, 3, {len(FAMILIES) - 2}) as known", "total"))
+    # Stored, as they are few and each is read several times below.
+    notices = materialize(scored.where(f"probability >= {scanner.notice} or bare"), "found-notices").withColumn("named", names_standing())
+    likely = F.element_at(F.array(*map(F.lit, FAMILIES[2:])), F.expr("int(array_position(known, array_max(known)))"))
+    alike = f"exists(templates, t -> size(array_intersect(t, grams)) >= {SHARED} * least(size(t), size(array_distinct(grams))))"
+    compared = notices.withColumn("family", likely).join(F.broadcast(_templates(docs.sparkSession)), "family", "left").withColumn("families", F.expr(
+        f"case when size(named) > 0 then named when array_max(known) / total >= {scanner.certain} and {alike} then array(family) else array('{UNKNOWN}') end"))
+    found = (compared.select("doc_id", "probability", F.explode("families").alias("family"))
              .groupBy("doc_id").agg(F.array_sort(F.collect_set("family")).alias("licences"), F.max("probability").alias("probability")))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("licences", F.array().cast("array<string>")).alias("licences"), "probability")

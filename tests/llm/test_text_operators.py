@@ -203,6 +203,22 @@ def test_notices_of_other_families_are_unknown(spark, docs):
     assert {row.doc_id: row.licences for row in found.collect() if row.licences} == {900: ["mpl"], 901: ["isc"], 902: ["unknown"]}
 
 
+def test_notices_are_compared_with_the_names_and_texts_of_families(spark, docs):
+    texts = {900: "Dual licensed under MIT or Apache-2.0.", 901: "GPL-2.0-only", 902: "CC BY-SA 4.0", 903: "Copyright 2021 Jane Roe, all rights reserved.",
+             904: "Redistribution and use in source and binary forms, with or without modification, are permitted"}  # made up for the test
+    found = licences.find_licences(docs.select("doc_id", "text").union(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert {row.doc_id: row.licences for row in found.collect() if row.licences} == {
+        900: ["apache", "mit"], 901: ["gpl"], 902: ["cc-by-sa"], 903: ["reserved"], 904: ["bsd"]}
+
+
+def test_names_within_longer_names_and_words_of_other_languages_do_not_count(spark):
+    sentences = ["Under CC BY-SA 4.0", "CC BY 4.0 and CC BY-SA 4.0", "Lizenz mit Auflagen", "the MIT or the zlib license", "GNU Lesser General Public License"]
+    rows = spark.createDataFrame([(x,) for x in sentences], "sentence string").select(
+        licences.names_standing().alias("named"), licences.bare_name().alias("bare")).collect()
+    assert [(sorted(row.named), row.bare) for row in rows] == [
+        (["cc-by-sa"], False), (["cc-by", "cc-by-sa"], False), ([], False), (["mit", "zlib"], False), (["lgpl"], True)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(empty).count() == 0
