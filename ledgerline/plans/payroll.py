@@ -17,6 +17,9 @@ from ledgerline.plans.deliveries import with_known_courier
 from ledgerline.plans.ledger import LEDGER_KEY, with_period
 
 ALWAYS = 2**31 - 1  # the month until which a version counts when nothing replaces it
+# What an order's delivery says; the greatest one counts.
+ROW = ["delivery_ts", "delivery_id", "courier_id", "order_ts", "rate", "sum", "tip_sum"]
+VERSION_COLUMNS = ["order_id", "since", "until", *ROW]
 AMOUNTS = {"_orders": ("1", "bigint"), "_total": ("sum", "decimal(24,2)"), "_tips": ("tip_sum", "decimal(24,2)"),
            "_rate_sum": ("rate", "bigint")}
 
@@ -40,7 +43,7 @@ def order_versions(deliveries: DataFrame) -> DataFrame:
 
     An order is looked at only in the months in which one of its deliveries changed, at most once per month of the calendar.
     """
-    row = F.struct("delivery_ts", "delivery_id", "courier_id", "order_ts", "rate", "sum", "tip_sum")
+    row = F.struct(*ROW)
     versions = deliveries.select("order_id", "since", "until", row.alias("row"))
     moments = versions.select("order_id", F.explode(F.array("since", "until")).alias("at")).filter(F.col("at") < ALWAYS).distinct()
     counts = (F.col("since") <= F.col("at")) & (F.col("at") < F.col("until"))

@@ -62,6 +62,11 @@ def test_late_names_moves_and_orders_dated_ahead(spark):
     assert_same(spark_rows(jobs.courier_payroll(spark, folder)), expected)
 
 
+def test_payloads_are_decoded_before_the_months_are_compared(spark, sf001):
+    files = jobs.courier_payroll(spark, sf001).inputFiles()
+    assert files and not any("delivery_feed" in file for file in files)
+
+
 def test_no_payroll_without_runs(spark):
     folder = write_tables(spark, {"courier_pages": [], "delivery_feed": []})
     assert jobs.courier_payroll(spark, folder).count() == 0
